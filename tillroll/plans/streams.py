@@ -104,3 +104,15 @@ def feed_hourly_arrivals_watermarked(spark: SparkSession, folder: str) -> DataFr
     agg.append_windows_now(spark, aggregate, f"{root}/hours", f"{root}/_checkpoint",
                            _partitions(spark))
     return spark.read.parquet(f"{root}/hours")
+
+
+# Final answers of the live aggregates in plain SQL (DuckDB dialect).
+STREAMING_DAILY_PRODUCT_COUNTS_SQL = """
+SELECT order_date, product_id, COUNT(*) AS units FROM purchases
+WHERE order_date IS NOT NULL AND product_id IS NOT NULL GROUP BY order_date, product_id
+"""
+
+STREAMING_ORDER_STATUS_COUNTS_SQL = """
+SELECT order_status, COUNT(*) AS orders, MAX(order_date) AS last_order_date
+FROM retail_orders GROUP BY order_status
+"""
