@@ -35,13 +35,19 @@ def build_session(app_name: str = "tillroll", master: str | None = None,
     return builder.getOrCreate()
 
 
+OUTPUT_ROOT_KEY = "tillroll.output.root"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder jobs write intermediate and output tables under.
 
+    It is ``tillroll.output.root`` when the session sets it (a runtime
+    setting, handy to give one run its own folder), otherwise the folder
+    named by ``spark.checkpoint.dir`` or set with ``setCheckpointDir``.
     Raises when the session names none: jobs must not fall back to a
     machine-local folder on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(OUTPUT_ROOT_KEY, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
