@@ -24,7 +24,7 @@ from ..operators import loyalty as lops
 from ..operators import points as pops
 from ..operators import quality
 from ..operators import retail as rops
-from ..sources.catalog import create_database, create_table, write_replace
+from ..sources.catalog import create_database, create_table, replace_table, write_replace
 from ..sources.feeds import (LOADED, LOYALTY_FEEDS, SHOP_FEEDS, FeedSpec, judge_lines,
                              rejected_lines, typed_rows)
 from .loyalty import HOUSE_RULE, PROMO_END
@@ -171,13 +171,14 @@ def loyalty_answers(purchases: DataFrame, menu: DataFrame,
     }
 
 
-def publish_loyalty_answers(spark: SparkSession, database: str) -> DataFrame:
+def publish_loyalty_answers(spark: SparkSession, database: str, location: str) -> DataFrame:
     """Read ``sales``, ``menu`` and ``members`` by name from ``database``,
-    replace one table per loyalty answer there and return their counts."""
+    replace one table per loyalty answer there (files under
+    ``location/<name>``) and return their counts."""
     sales = spark.table(f"{database}.sales").select("customer_id", "order_date", "product_id")
     menu = spark.table(f"{database}.menu").select("product_id", "product_name", "price")
     members = spark.table(f"{database}.members").select("customer_id", "join_date")
     for name, answer in loyalty_answers(sales, menu, members).items():
-        answer.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        replace_table(answer, f"{database}.{name}", location=f"{location}/{name}")
     return _union([spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(n).alias("table_name"), "row_count") for n in LOYALTY_ANSWERS])

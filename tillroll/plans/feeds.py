@@ -61,13 +61,14 @@ def loyalty_report_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ten loyalty answers as tables of a warehouse database whose
     input tables are the folder's Parquet files, registered by name."""
     database = "tillroll_loyalty"
-    catalog.create_database(spark, database, job_folder(spark, database), use=False)
+    location = job_folder(spark, database)
+    catalog.create_database(spark, database, location, use=False)
     for table, source in (("sales", "purchases"), ("menu", "menu"),
                           ("members", "memberships")):
         spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
         spark.sql(f"CREATE TABLE {database}.{table} USING parquet "
                   f"LOCATION '{table_path(folder, source)}'")
-    return etl.publish_loyalty_answers(spark, database)
+    return etl.publish_loyalty_answers(spark, database, f"{location}/answers")
 
 
 def csv_typed_sales(spark: SparkSession, folder: str) -> DataFrame:
