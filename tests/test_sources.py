@@ -67,3 +67,12 @@ def test_catalog_append_and_replace(spark, scratch_dir):
     assert catalog.table_scan(spark, f"{db}.copy").count() == 1
     listing = catalog.describe(spark.table(f"{db}.members"), "members")
     assert listing == [("members", "customer_id", 1, "string"), ("members", "join_date", 2, "date")]
+
+
+def test_sql_views_chain_with_dataframe_calls(spark):
+    purchases = spark.createDataFrame([("A", 1), ("A", 1), ("B", 2)], "customer_id string, product_id bigint")
+    df = catalog.sql_views(spark, """
+        WITH counts AS (SELECT customer_id, product_id, COUNT(*) AS n FROM p GROUP BY 1, 2)
+        SELECT customer_id, MAX(n) OVER (PARTITION BY customer_id) AS top FROM counts
+        WHERE n >= :least""", {"least": 1}, p=purchases)
+    assert sorted(tuple(r) for r in df.where("top > 1").collect()) == [("A", 2)]

@@ -50,8 +50,7 @@ def test_feed_load_and_dedup_survive_restart(spark, sf01, scratch_dir):
         assert rows_of(got) == rows_of(typed_rows(judged, spec, keep_line_id=True)), spec.feed
     firsts = spark.read.parquet(src).groupBy("feed", "line").agg(F.min("line_id").alias("id"))
     expected = rows_of(firsts.select("id", "feed", "line"))
-    assert rows_of(spark.read.parquet(f"{root}/dedup").select("line_id", "feed", "line")) \
-        == expected
+    assert rows_of(loads.passed_lines(spark, f"{root}/dedup")) == expected
 
 
 def test_running_aggregates_equal_batch(spark, sf01, scratch_dir):

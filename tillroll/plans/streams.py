@@ -58,8 +58,8 @@ def streaming_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines passing when their text was not delivered earlier in the feed."""
     root = _root(spark, "streaming_feed_dedup", folder)
     loads.dedup_feed_stream_now(spark, table_stream(spark, folder, "feed_lines"),
-                                f"{root}/passed", f"{root}/_checkpoint", _partitions(spark))
-    return spark.read.parquet(f"{root}/passed").select("line_id", "feed", "line")
+                                f"{root}/changes", f"{root}/_checkpoint", _partitions(spark))
+    return loads.passed_lines(spark, f"{root}/changes")
 
 
 def _changes(spark: SparkSession, job: str, folder: str, aggregate: DataFrame,

@@ -89,3 +89,13 @@ def write_replace(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def sql_views(spark: SparkSession, text: str, args: dict | None = None,
+              **frames: DataFrame) -> DataFrame:
+    """Register ``frames`` as temp views under their keyword names and run
+    ``text`` (with named ``:parameters`` from ``args``).  The result is an
+    ordinary DataFrame, so SQL and DataFrame calls chain freely."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=args or {})

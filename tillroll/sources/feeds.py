@@ -114,15 +114,30 @@ def _by_feed(specs: Sequence[FeedSpec], expr_of, default: Column) -> Column:
     return out.otherwise(default)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when they arrive in fewer partitions.
+
+    Judging lines is CPU-bound (regular expressions per field), so a small
+    delivery read as one split would otherwise parse in a single task.
+    Large inputs already have more splits than cores and are left as they
+    are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def judge_lines(feed_lines: DataFrame, specs: Sequence[FeedSpec] = ALL_FEEDS) -> DataFrame:
     """Every line of the given feeds with ``status`` (loaded, rejected or
     header), ``reason`` for rejects and its split ``fields``."""
     text = strip_one_cr(F.col("line"))
-    lines = (feed_lines.where(F.col("feed").isin([s.feed for s in specs]))
+    lines = (spread(feed_lines).where(F.col("feed").isin([s.feed for s in specs]))
              .select("line_id", "feed", "received_at", text.alias("text")))
     fields = _by_feed(specs, lambda s: split_csv(F.col("text")) if s.comma
                       else split_pipe(F.col("text")), F.array())
-    lines = lines.withColumn("fields", fields)
+    # Produced by a generator, the split is computed once per line: filters
+    # on the verdict cannot be pushed below it, which would copy the split
+    # into every field check.
+    lines = lines.select("*", F.explode(F.array(fields)).alias("fields"))
     is_header = _by_feed(specs, lambda s: (F.col("text") == s.header) if s.header
                          else F.lit(False), F.lit(False))
     n = F.size("fields")

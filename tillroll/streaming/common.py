@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -55,10 +55,12 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | None = N
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The current table behind an update-mode changelog: for each key,
-    the row written by the latest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (changes.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-            .drop("_r", BATCH_COLUMN))
+    the row written by the latest batch.  An aggregate, so a key changed
+    by every batch is still combined map-side."""
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
+    latest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("_l")
+    return (changes.groupBy(*keys).agg(latest)
+            .select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values]))
 
 
 @contextmanager

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..sources.feeds import FeedSpec, judge_lines, rejected_lines, typed_rows
-from .common import run_available, start_foreach_batch, state_partitions, write_batch
+from .common import (read_batches, run_available, start_foreach_batch, state_partitions,
+                     write_batch)
 
 QUARANTINE = "quarantine"
 
@@ -52,39 +51,35 @@ def load_feed_stream_now(stream: DataFrame, specs: Sequence[FeedSpec], root: str
     run_available(load_feed_stream(stream, specs, root, checkpoint))
 
 
-def _first_delivery(key, batches, state):
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["line_id"].idxmin()]
-        if best is None or row["line_id"] < best:
-            best = int(row["line_id"])
-    state.update((True,))
-    yield pd.DataFrame({"line_id": [best], "feed": [key[0]], "line": [key[1]]})
-
-
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Lines whose exact text was not delivered earlier in the same feed.
+    """Smallest ``line_id`` per (feed, exact line text) seen so far.
 
-    State keeps one flag per (feed, line) ever seen.  Within a micro-batch
-    the copy with the smallest ``line_id`` passes; since the stream is read
-    in ``line_id`` order, that is the first delivery overall.
+    A running aggregate in the state store: each micro-batch emits the
+    (feed, line) keys it touched with their smallest line id.  Since lines
+    arrive in ``line_id`` order, a key's value is fixed by its first
+    delivery, and repeats only re-emit that same first line.
     """
-    return (stream.select("line_id", "feed", "line")
-            .groupBy("feed", "line")
-            .applyInPandasWithState(_first_delivery,
-                                    "line_id long, feed string, line string",
-                                    "seen boolean", "append", GroupStateTimeout.NoTimeout))
+    return (stream.groupBy("feed", "line")
+            .agg(F.min("line_id").alias("line_id"))
+            .select("line_id", "feed", "line"))
 
 
-def dedup_feed_stream_now(spark: SparkSession, stream: DataFrame, output: str,
+def dedup_feed_stream_now(spark: SparkSession, stream: DataFrame, changelog: str,
                           checkpoint: str, partitions: int | None = None) -> None:
-    """Write first deliveries to a Parquet file sink at ``output``."""
+    """Run :func:`first_deliveries` over what has arrived, appending each
+    batch's touched keys to ``changelog``; :func:`passed_lines` reads the
+    lines that passed."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, changelog, batch_id)
+
     with state_partitions(spark, partitions):
-        query = (first_deliveries(stream).writeStream.format("parquet")
-                 .option("path", output).option("checkpointLocation", checkpoint)
-                 .outputMode("append").trigger(availableNow=True).start())
+        query = start_foreach_batch(first_deliveries(stream), write, checkpoint,
+                                    output_mode="update")
     run_available(query)
+
+
+def passed_lines(spark: SparkSession, changelog: str) -> DataFrame:
+    """Lines that passed de-duplication: the first delivery of each text."""
+    return (read_batches(spark, changelog).groupBy("feed", "line")
+            .agg(F.min("line_id").alias("line_id"))
+            .select("line_id", "feed", "line"))
