@@ -36,7 +36,7 @@ def retail_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered line the loaders refuse, with the reason."""
-    return rejected_lines(judge_lines(_feed_lines(spark, folder), ALL_FEEDS))
+    return rejected_lines(judge_lines(_feed_lines(spark, folder), ALL_FEEDS, spread_rows=True))
 
 
 def retail_publish_reports(spark: SparkSession, folder: str) -> DataFrame:

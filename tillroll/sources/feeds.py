@@ -126,11 +126,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def judge_lines(feed_lines: DataFrame, specs: Sequence[FeedSpec] = ALL_FEEDS) -> DataFrame:
+def judge_lines(feed_lines: DataFrame, specs: Sequence[FeedSpec] = ALL_FEEDS,
+                spread_rows: bool = False) -> DataFrame:
     """Every line of the given feeds with ``status`` (loaded, rejected or
-    header), ``reason`` for rejects and its split ``fields``."""
+    header), ``reason`` for rejects and its split ``fields``.
+
+    ``spread_rows`` applies :func:`spread` first; it suits read-only uses,
+    while loads keep the input's partitions so they write fewer files.
+    """
     text = strip_one_cr(F.col("line"))
-    lines = (spread(feed_lines).where(F.col("feed").isin([s.feed for s in specs]))
+    source = spread(feed_lines) if spread_rows else feed_lines
+    lines = (source.where(F.col("feed").isin([s.feed for s in specs]))
              .select("line_id", "feed", "received_at", text.alias("text")))
     fields = _by_feed(specs, lambda s: split_csv(F.col("text")) if s.comma
                       else split_pipe(F.col("text")), F.array())
