@@ -43,6 +43,9 @@ CASES = [
     ("points_custom_rule", jobs.LOYALTY_POINTS_SQL),
     ("points_sql_function", jobs.LOYALTY_POINTS_SQL),
     ("promo_points_sql_function", jobs.PROMO_POINTS_SQL),
+    ("customer_cohort_retention", jobs.CUSTOMER_COHORT_RETENTION_SQL),
+    ("member_spend_by_month_offset", jobs.MEMBER_SPEND_BY_MONTH_OFFSET_SQL),
+    ("basket_size_by_weekday", jobs.BASKET_SIZE_BY_WEEKDAY_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("retail_monthly_department_revenue", jobs.RETAIL_MONTHLY_DEPARTMENT_REVENUE_SQL),
     ("order_status_revenue", jobs.ORDER_STATUS_REVENUE_SQL),
     ("retail_constraint_audit", jobs.RETAIL_CONSTRAINT_AUDIT_SQL),
+    ("retail_repeat_orders", jobs.RETAIL_REPEAT_ORDERS_SQL),
 ]
 
 

@@ -315,3 +315,66 @@ def monthly_product_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return (counts.join(_menu(menu), "product_id", "inner")
             .select("month", "product_id", "product_name", "units",
                     (F.col("units") * F.col("price")).cast("decimal(22,2)").alias("revenue")))
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Diners of each first-purchase month still buying in later months.
+
+    ``cohort_month`` is the month of a customer's first dated purchase and
+    ``months_since`` counts calendar months from it; ``diners`` is the
+    number of that cohort's customers with a purchase in that month.  Each
+    customer's months are reduced to distinct (customer, month) pairs
+    before anything is joined, so a heavy buyer adds at most one row per
+    month.
+    """
+    active = (purchases.where(F.col("order_date").isNotNull())
+              .select("customer_id", F.trunc("order_date", "month").alias("month"))
+              .distinct())
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    return (active.join(cohorts, "customer_id")
+            .withColumn("months_since",
+                        F.months_between("month", "cohort_month").cast("int"))
+            .groupBy("cohort_month", "months_since")
+            .agg(F.count(F.lit(1)).alias("diners")))
+
+
+def member_spend_by_month_offset(purchases: DataFrame, menu: DataFrame,
+                                 memberships: DataFrame) -> DataFrame:
+    """Members' units and spend by calendar month relative to the join month.
+
+    ``month_offset`` is 0 for the join month, negative before it.  For each
+    offset: how many members bought, their units and their spend, so the
+    months before joining can be set against the months after.
+    """
+    offset = F.months_between(F.trunc("order_date", "month"),
+                              F.trunc("join_date", "month")).cast("int")
+    per_member = (member_purchases(purchases, menu, memberships)
+                  .groupBy("customer_id", offset.alias("month_offset"))
+                  .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("spend")))
+    return (per_member.groupBy("month_offset")
+            .agg(F.count(F.lit(1)).alias("members"), F.sum("units").alias("units"),
+                 F.sum("spend").cast("decimal(22,2)").alias("spend")))
+
+
+def basket_size_by_weekday(purchases: DataFrame, menu: DataFrame,
+                           memberships: DataFrame) -> DataFrame:
+    """Average basket per weekday for members and non-members.
+
+    A basket is one customer's priced purchases on one day.  ``weekday`` is
+    1 for Sunday to 7 for Saturday.  For each (weekday, is_member): the
+    number of baskets, the average units, distinct dishes and spend per
+    basket.
+    """
+    per_basket = (priced_purchases(purchases, menu).where(F.col("order_date").isNotNull())
+                  .groupBy("customer_id", "order_date")
+                  .agg(F.count(F.lit(1)).alias("units"),
+                       F.countDistinct("product_id").alias("dishes"),
+                       F.sum("price").alias("spend")))
+    flagged = per_basket.join(memberships.select("customer_id", F.lit(True).alias("is_member")),
+                              "customer_id", "left")
+    return (flagged.groupBy(F.dayofweek("order_date").alias("weekday"),
+                            F.coalesce("is_member", F.lit(False)).alias("is_member"))
+            .agg(F.count(F.lit(1)).alias("baskets"),
+                 F.avg("units").cast("double").alias("avg_units"),
+                 F.avg("dishes").cast("double").alias("avg_dishes"),
+                 F.avg("spend").cast("double").alias("avg_spend")))

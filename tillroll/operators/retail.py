@@ -144,3 +144,27 @@ def order_status_revenue(detail: DataFrame) -> DataFrame:
             .agg(F.countDistinct("order_item_order_id").alias("orders"),
                  F.count(F.lit(1)).alias("items"),
                  _money_sum("order_item_subtotal").alias("total_income")))
+
+
+def repeat_orders(retail_orders: DataFrame, excluded_status: tuple[str, ...] = ("CANCELED",)
+                  ) -> DataFrame:
+    """How often each shop customer orders again.
+
+    Per customer over orders whose status is not excluded (NULL status
+    counts): distinct orders, first and last order time, and the mean
+    number of days between consecutive distinct orders, which is the span
+    from first to last divided by the number of gaps (NULL with a single
+    order).  The mean needs no per-customer sort, so the wholesale account
+    with a large share of all orders is aggregated map-side like any other.
+    """
+    kept = retail_orders.where(F.col("order_status").isNull() |
+                               ~F.col("order_status").isin(list(excluded_status)))
+    per = (kept.groupBy("order_customer_id")
+           .agg(F.countDistinct("order_id").alias("orders"),
+                F.min("order_date").alias("first_order"),
+                F.max("order_date").alias("last_order")))
+    span_days = F.timestamp_diff("MICROSECOND", F.col("first_order"),
+                                 F.col("last_order")) / F.lit(86_400_000_000.0)
+    gap_days = F.when(F.col("orders") > 1, span_days / (F.col("orders") - 1))
+    return per.select(F.col("order_customer_id").alias("customer_id"), "orders", "first_order",
+                      "last_order", F.round(gap_days, 6).alias("mean_days_between"))

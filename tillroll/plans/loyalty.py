@@ -366,3 +366,46 @@ SELECT customer_id, CAST(w.promo_days AS INTEGER) AS promo_days,
 FROM mp, range(1, 15) AS w(promo_days)
 WHERE order_date <= DATE '2021-01-31' GROUP BY customer_id, w.promo_days
 """
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.cohort_retention(read_tables(spark, folder, "purchases")[0])
+
+
+def member_spend_by_month_offset(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.member_spend_by_month_offset(*_pmm(spark, folder))
+
+
+def basket_size_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.basket_size_by_weekday(*_pmm(spark, folder))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM purchases WHERE order_date IS NOT NULL),
+cohorts AS (SELECT customer_id, MIN(month) AS cohort_month FROM active GROUP BY customer_id)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       COUNT(*) AS diners
+FROM active a JOIN cohorts c ON a.customer_id = c.customer_id GROUP BY 1, 2
+"""
+
+MEMBER_SPEND_BY_MONTH_OFFSET_SQL = f"""
+WITH {_MEMBER}
+SELECT CAST(date_diff('month', date_trunc('month', join_date), date_trunc('month', order_date))
+            AS INTEGER) AS month_offset,
+       COUNT(DISTINCT customer_id) AS members, COUNT(*) AS units, SUM(price) AS spend
+FROM mp GROUP BY 1
+"""
+
+BASKET_SIZE_BY_WEEKDAY_SQL = f"""
+WITH {_PRICED}, baskets AS (
+  SELECT customer_id, order_date, COUNT(*) AS units, COUNT(DISTINCT product_id) AS dishes,
+         SUM(price) AS spend
+  FROM priced WHERE order_date IS NOT NULL GROUP BY customer_id, order_date)
+SELECT CAST(dayofweek(order_date) + 1 AS INTEGER) AS weekday,
+       customer_id IN (SELECT customer_id FROM memberships) AS is_member,
+       COUNT(*) AS baskets, AVG(units) AS avg_units, AVG(dishes) AS avg_dishes,
+       CAST(AVG(spend) AS DOUBLE) AS avg_spend
+FROM baskets GROUP BY 1, 2
+"""

@@ -191,3 +191,19 @@ def _audit_sql() -> str:
 
 
 RETAIL_CONSTRAINT_AUDIT_SQL = _audit_sql()
+
+
+def retail_repeat_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.repeat_orders(read_tables(spark, folder, "retail_orders")[0])
+
+
+RETAIL_REPEAT_ORDERS_SQL = """
+SELECT order_customer_id AS customer_id, COUNT(DISTINCT order_id) AS orders,
+       MIN(order_date) AS first_order, MAX(order_date) AS last_order,
+       CASE WHEN COUNT(DISTINCT order_id) > 1
+            THEN ROUND(date_diff('microsecond', MIN(order_date), MAX(order_date))
+                       / 86400000000.0 / (COUNT(DISTINCT order_id) - 1), 6) END
+         AS mean_days_between
+FROM retail_orders WHERE order_status IS NULL OR order_status <> 'CANCELED'
+GROUP BY order_customer_id
+"""
