@@ -19,7 +19,7 @@ from ..session import job_folder, run_folder
 from ..sources import catalog
 from ..sources.feeds import ALL_FEEDS, SHOP_FEEDS, judge_lines, lenient_rows, rejected_lines, spec_for
 from ..sources.files import csv_lines_inferred
-from ..tables import ALL_TABLES, LOYALTY_TABLES, read_table, table_path
+from ..tables import ALL_TABLES, read_table, table_path
 from . import etl
 from .retail import shop_tables
 
@@ -91,13 +91,13 @@ def csv_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
     spec = spec_for("members")
     lines = (_feed_lines(spark, folder).where(F.col("feed") == "members")
              .select(strip_one_cr(F.col("line")).alias("text")))
-    return csv_lines_inferred(lines, spec.header, f"{run_folder(spark, 'csv_inferred')}/lines")
+    folder_out = f"{job_folder(spark, 'csv_inferred_members')}/lines"
+    return csv_lines_inferred(lines, spec.header, folder_out)
 
 
 def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Columns and types of the ten loyalty, shop and feed tables."""
-    names = [n for n in ALL_TABLES]
-    return catalog.describe_tables(spark, {n: read_table(spark, folder, n) for n in names})
+    return catalog.describe_tables(spark, {n: read_table(spark, folder, n) for n in ALL_TABLES})
 
 
 def feed_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +105,6 @@ def feed_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_lines(_feed_lines(spark, folder))
 
 
-__all__ = ["retail_ingest", "feed_rejects", "retail_publish_reports", "retail_end_to_end",
-           "loyalty_warehouse_load", "loyalty_report_publish", "csv_typed_sales",
-           "csv_strings_members", "pipe_delimited_orders", "csv_inferred_members",
-           "describe_tables", "feed_repeated_lines", "LOYALTY_TABLES"]
-
-
 # The same answer in plain SQL (DuckDB dialect), used by the tests.
 FEED_REPEATED_LINES_SQL = """
 SELECT feed, line, COUNT(*) AS copies, MIN(line_id) AS first_line_id,
