@@ -140,3 +140,17 @@ def test_describe_tables(spark, sf01):
     assert rows[("retail_orders", "order_date")] == (2, "timestamp_ntz")
     assert rows[("order_items", "order_item_quantity")] == (4, "int")
     assert len({t for t, _ in rows}) == 10
+
+
+def test_loyalty_answers_published_by_name(spark, sf01, scratch_dir):
+    from tillroll.plans import loyalty
+    from tillroll.sources import catalog
+    db = "answers_test_db"
+    catalog.create_database(spark, db, f"{scratch_dir}/db", use=False)
+    for table, source in (("sales", "purchases"), ("menu", "menu"), ("members", "memberships")):
+        spark.sql(f"CREATE TABLE {db}.{table} USING parquet LOCATION '{table_path(sf01, source)}'")
+    for _ in range(2):
+        counts = dict(etl.publish_loyalty_answers(spark, db, f"{scratch_dir}/answers").collect())
+    assert set(counts) == set(etl.LOYALTY_ANSWERS)
+    assert counts["customer_spend"] == loyalty.customer_spend(spark, sf01).count()
+    assert rows_of(spark.table(f"{db}.promo_points")) == rows_of(loyalty.promo_points(spark, sf01))

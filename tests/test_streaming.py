@@ -125,3 +125,13 @@ def test_hourly_arrivals_drop_only_late_lines(spark, scratch_dir):
     got = {(r.hour_start.hour, r.lines) for r in spark.read.parquet(f"{root}/hours").collect()}
     assert (10, 1) in got and (14, 1) in got
     assert Counter(h for h, _ in got)[10] == 1
+
+
+def test_outputs_read_empty_before_any_batch(spark, scratch_dir):
+    from pyspark.sql.types import StructType
+
+    from tillroll.streaming.common import read_or_empty
+    schema = StructType.fromDDL("customer_id string, total_spend decimal(22,2)")
+    assert agg.current_values(spark, f"{scratch_dir}/none", ["customer_id"], schema).count() == 0
+    assert read_or_empty(spark, f"{scratch_dir}/none", schema).columns == \
+        ["customer_id", "total_spend"]

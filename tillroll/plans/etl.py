@@ -27,6 +27,7 @@ from ..operators import retail as rops
 from ..sources.catalog import create_database, create_table, replace_table, write_replace
 from ..sources.feeds import (LOADED, LOYALTY_FEEDS, SHOP_FEEDS, FeedSpec, judge_lines,
                              rejected_lines, typed_rows)
+from ..session import run_concurrently
 from .loyalty import HOUSE_RULE, PROMO_END
 
 
@@ -58,9 +59,10 @@ def ingest_feeds(feed_lines: DataFrame, specs: Sequence[FeedSpec], root: str) ->
     """
     spark = feed_lines.sparkSession
     judged = stage_judged_lines(feed_lines, specs, f"{root}/_staging/judged")
-    for spec in specs:
-        write_replace(typed_rows(judged, spec), f"{root}/{spec.table}")
-    write_replace(rejected_lines(judged), f"{root}/rejects")
+    writes = [lambda s=spec: write_replace(typed_rows(judged, s), f"{root}/{s.table}")
+              for spec in specs]
+    writes.append(lambda: write_replace(rejected_lines(judged), f"{root}/rejects"))
+    run_concurrently(writes)
     return _union([_count_rows(spark, s.table, f"{root}/{s.table}") for s in specs])
 
 
@@ -100,8 +102,8 @@ def publish_shop_reports(tables: dict[str, DataFrame], root: str) -> DataFrame:
     staged = f"{root}/_staging/detail"
     write_replace(detail.select(*_DETAIL_FOR_REPORTS), staged)
     detail = spark.read.parquet(staged)
-    for name, report in shop_reports(detail).items():
-        write_replace(report, f"{root}/{name}")
+    run_concurrently([lambda n=name, r=report: write_replace(r, f"{root}/{n}")
+                      for name, report in shop_reports(detail).items()])
     return _union([_count_rows(spark, n, f"{root}/{n}") for n in REPORT_TABLES])
 
 
@@ -135,9 +137,10 @@ def warehouse_load(feed_lines: DataFrame, database: str, location: str) -> DataF
                  [("line_id", "bigint"), ("feed", "string"), ("reason", "string")], "parquet")
     staging = f"{location}/_staging/judged"
     judged = stage_judged_lines(feed_lines, LOYALTY_FEEDS, staging)
-    for spec in LOYALTY_FEEDS:
-        typed_rows(judged, spec).write.insertInto(f"{database}.{spec.table}")
-    rejected_lines(judged).write.insertInto(f"{database}.load_rejects")
+    inserts = [lambda s=spec: typed_rows(judged, s).write.insertInto(f"{database}.{s.table}")
+               for spec in LOYALTY_FEEDS]
+    inserts.append(lambda: rejected_lines(judged).write.insertInto(f"{database}.load_rejects"))
+    run_concurrently(inserts)
     loaded = spark.read.parquet(staging).where(F.col("status") == LOADED)
     tables = {s.feed: s.table for s in LOYALTY_FEEDS}
     names = F.create_map(*[F.lit(x) for kv in tables.items() for x in kv])
@@ -178,7 +181,8 @@ def publish_loyalty_answers(spark: SparkSession, database: str, location: str) -
     sales = spark.table(f"{database}.sales").select("customer_id", "order_date", "product_id")
     menu = spark.table(f"{database}.menu").select("product_id", "product_name", "price")
     members = spark.table(f"{database}.members").select("customer_id", "join_date")
-    for name, answer in loyalty_answers(sales, menu, members).items():
-        replace_table(answer, f"{database}.{name}", location=f"{location}/{name}")
+    run_concurrently([
+        lambda n=name, a=answer: replace_table(a, f"{database}.{n}", location=f"{location}/{n}")
+        for name, answer in loyalty_answers(sales, menu, members).items()])
     return _union([spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(n).alias("table_name"), "row_count") for n in LOYALTY_ANSWERS])

@@ -31,136 +31,169 @@ def _pmm(spark: SparkSession, folder: str):
 
 
 def purchase_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase with its dish name, price and the buyer's join date."""
     return ops.purchase_detail(*_pmm(spark, folder))
 
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Total paid per customer over priced purchases."""
     return ops.customer_spend(*_pm(spark, folder))
 
 
 def customer_spend_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Total paid per member over priced purchases."""
     return ops.customer_spend_members(*_pmm(spark, folder))
 
 
 def visit_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct purchase days per customer."""
     return ops.visit_days(read_tables(spark, folder, "purchases")[0])
 
 
 def first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's first dish (lowest product id on the first day)."""
     return ops.first_purchase(*_pm(spark, folder))
 
 
 def first_purchase_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase on each customer's first day, repeats kept."""
     return ops.first_purchase_all(*_pm(spark, folder))
 
 
 def first_purchase_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's first day with the distinct dish names bought."""
     return ops.first_purchase_set(*_pm(spark, folder))
 
 
 def top_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-selling menu item."""
     return ops.top_product(*_pm(spark, folder))
 
 
 def product_purchase_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of every menu item sold at least once."""
     return ops.product_purchase_counts(*_pm(spark, folder))
 
 
 def top_product_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-selling dish name (ids sharing a name pooled)."""
     return ops.top_product_by_name(*_pm(spark, folder))
 
 
 def top_product_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-selling menu item among members' purchases."""
     return ops.top_product_members(*_pmm(spark, folder))
 
 
 def top_product_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each customer bought the best seller."""
     return ops.top_product_by_customer(*_pm(spark, folder))
 
 
 def favorite_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's most bought items, all ties listed."""
     return ops.favorite_product(*_pm(spark, folder))
 
 
 def favorite_product_one(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's most bought item, one per customer."""
     return ops.favorite_product_one(*_pm(spark, folder))
 
 
 def favorite_product_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's top count with the names of all tied items."""
     return ops.favorite_product_list(*_pm(spark, folder))
 
 
 def first_member_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's first item on or after the join day."""
     return ops.first_member_purchase(*_pmm(spark, folder), inclusive=True)
 
 
 def first_member_purchase_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's first item after the join day."""
     return ops.first_member_purchase(*_pmm(spark, folder), inclusive=False)
 
 
 def last_premember_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's last item before joining."""
     return ops.last_premember_purchase(*_pmm(spark, folder))
 
 
 def last_premember_purchase_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct item of each member's last day before joining."""
     return ops.last_premember_purchase_distinct(*_pmm(spark, folder))
 
 
 def last_premember_purchase_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's last day before joining with all items bought."""
     return ops.last_premember_purchase_list(*_pmm(spark, folder))
 
 
 def premember_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and spend of each member before joining."""
     return ops.premember_totals(*_pmm(spark, folder))
 
 
 def member_spend_before_after(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and spend of each member before and after joining."""
     return ops.member_spend_before_after(*_pmm(spark, folder))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, revenue and distinct diners per day."""
     return ops.daily_revenue(*_pm(spark, folder))
 
 
 def monthly_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per month and menu item."""
     return ops.monthly_product_sales(*_pm(spark, folder))
 
 
 def loyalty_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of every customer under the house rule."""
     return pts.loyalty_points(*_pm(spark, folder), HOUSE_RULE)
 
 
 def promo_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Members' January points with an eight-day promotion."""
     return pts.promo_points(*_pmm(spark, folder), HOUSE_RULE.with_days(8), PROMO_END)
 
 
 def promo_points_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Members' January points with a seven-day promotion."""
     return pts.promo_points(*_pmm(spark, folder), HOUSE_RULE.with_days(7), PROMO_END)
 
 
 def promo_points_no_bonus(spark: SparkSession, folder: str) -> DataFrame:
+    """Members' January points, eight-day promotion, no bonus dish."""
     return pts.promo_points(*_pmm(spark, folder), HOUSE_RULE.with_days(8).without_bonus(),
                             PROMO_END)
 
 
 def promo_points_week_no_bonus(spark: SparkSession, folder: str) -> DataFrame:
+    """Members' January points, seven-day promotion, no bonus dish."""
     return pts.promo_points(*_pmm(spark, folder), HOUSE_RULE.with_days(7).without_bonus(),
                             PROMO_END)
 
 
 def promo_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Members' January points for promotions of 1 to 14 days."""
     return pts.promo_window_sweep(*_pmm(spark, folder), HOUSE_RULE, PROMO_END, max_days=14)
 
 
 def points_custom_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Points under the house rule supplied as pandas code."""
     return pts.points_with_rule(*_pm(spark, folder), default_rule_fn(HOUSE_RULE))
 
 
 def points_sql_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Points answered in SQL through a session points function."""
     return pts.points_by_sql_function(spark, *_pm(spark, folder), HOUSE_RULE)
 
 
 def promo_points_sql_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotion points answered in SQL through a session function."""
     return pts.promo_points_by_sql_function(spark, *_pmm(spark, folder),
                                             HOUSE_RULE.with_days(8), PROMO_END)
 
@@ -369,14 +402,17 @@ WHERE order_date <= DATE '2021-01-31' GROUP BY customer_id, w.promo_days
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Diners of each first-purchase month buying in later months."""
     return ops.cohort_retention(read_tables(spark, folder, "purchases")[0])
 
 
 def member_spend_by_month_offset(spark: SparkSession, folder: str) -> DataFrame:
+    """Members' buying by month relative to the join month."""
     return ops.member_spend_by_month_offset(*_pmm(spark, folder))
 
 
 def basket_size_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily basket by weekday, members against non-members."""
     return ops.basket_size_by_weekday(*_pmm(spark, folder))
 
 

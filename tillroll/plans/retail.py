@@ -34,38 +34,47 @@ def _detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retail_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per order item and its matching order, customer and product."""
     return _detail(spark, folder)
 
 
 def department_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Income per department name, largest first."""
     return ops.department_revenue(_detail(spark, folder))
 
 
 def category_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per category name, largest first."""
     return ops.category_quantity(_detail(spark, folder))
 
 
 def customer_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per named customer, largest first."""
     return ops.customer_quantity(_detail(spark, folder))
 
 
 def customer_quantity_top5(spark: SparkSession, folder: str) -> DataFrame:
+    """The five customers with the most units."""
     return ops.customer_quantity(_detail(spark, folder), n=5)
 
 
 def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Money per named customer, largest first."""
     return ops.customer_revenue(_detail(spark, folder))
 
 
 def customer_revenue_top6(spark: SparkSession, folder: str) -> DataFrame:
+    """The six customers who spent the most."""
     return ops.customer_revenue(_detail(spark, folder), n=6)
 
 
 def department_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The income report row of one department."""
     return ops.department_lookup(department_revenue(spark, folder), LOOKUP_DEPARTMENT)
 
 
 def customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The spend report rows of one customer id."""
     return ops.customer_lookup(customer_revenue(spark, folder), LOOKUP_CUSTOMER_ID)
 
 
@@ -82,14 +91,17 @@ def report_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retail_monthly_department_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Income and units per month and department name."""
     return ops.monthly_department_revenue(_detail(spark, folder))
 
 
 def order_status_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, items and income per order status."""
     return ops.order_status_revenue(_detail(spark, folder))
 
 
 def retail_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the shop's key, not-null and length rules."""
     return quality.constraint_audit(shop_tables(spark, folder))
 
 
@@ -194,6 +206,7 @@ RETAIL_CONSTRAINT_AUDIT_SQL = _audit_sql()
 
 
 def retail_repeat_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and mean days between orders per shop customer."""
     return ops.repeat_orders(read_tables(spark, folder, "retail_orders")[0])
 
 

@@ -65,3 +65,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A stable folder for ``job`` under the checkpoint root (reruns replace)."""
     return f"{checkpoint_root(spark)}/tillroll/{job}"
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions (for example writes of separate tables)
+    as concurrent jobs from a small pool of driver threads.
+
+    Each action is a full Spark job; running them side by side lets the
+    scheduler fill idle task slots while one job waits on another's tail.
+    Results come back in the order of ``tasks``; the first failure is
+    raised after all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

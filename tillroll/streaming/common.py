@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -45,12 +46,35 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """All batches written by :func:`write_batch`, with their batch id."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(StructType(
-            schema.fields + [StructField(BATCH_COLUMN, LongType(), True)]))
-    return reader.parquet(folder)
+    """All batches written by :func:`write_batch`, with their batch id.
+
+    When no batch has been written yet (nothing has arrived), the result
+    is empty, with ``schema`` plus the batch id column.
+    """
+    full = None if schema is None else StructType(
+        [f for f in schema.fields if f.name != BATCH_COLUMN] +
+        [StructField(BATCH_COLUMN, LongType(), True)])
+    reader = spark.read if full is None else spark.read.schema(full)
+    try:
+        df = reader.parquet(folder)
+        if full is not None:
+            df.limit(0).collect()
+        return df
+    except AnalysisException:
+        if full is None:
+            raise
+        return spark.createDataFrame([], full)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a sink's Parquet output, or an empty frame of ``schema`` when
+    the sink has not written yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:

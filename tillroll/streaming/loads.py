@@ -78,8 +78,8 @@ def dedup_feed_stream_now(spark: SparkSession, stream: DataFrame, changelog: str
     run_available(query)
 
 
-def passed_lines(spark: SparkSession, changelog: str) -> DataFrame:
+def passed_lines(spark: SparkSession, changelog: str, schema=None) -> DataFrame:
     """Lines that passed de-duplication: the first delivery of each text."""
-    return (read_batches(spark, changelog).groupBy("feed", "line")
+    return (read_batches(spark, changelog, schema).groupBy("feed", "line")
             .agg(F.min("line_id").alias("line_id"))
             .select("line_id", "feed", "line"))
