@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.points import POINTS_TYPE, PointsRule, points
+from ..session import spread
 from .loyalty import customer_spend, favorite_product_one, priced_purchases
 
 MONEY = "decimal(22,2)"
@@ -124,11 +125,12 @@ def co_purchase_pairs(purchases: DataFrame, menu: DataFrame, min_baskets: int =
     When the menu has at most ``dense_limit`` products (checked with a
     count), its id list is shipped to the tasks and each task adds up a
     dense co-occurrence matrix; otherwise each Arrow batch counts its pairs
-    sparsely.  Either way each task sends only its partial counts per
+    sparsely.  Purchases stored in fewer splits than there are cores are
+    spread first, since basket building and counting are CPU-bound.  Either way each task sends only its partial counts per
     pair to the final ``sum``, never one row per pair per basket.
     """
     menu_ids = menu.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    multi = baskets(purchases, menu).where(F.size("items") >= 2).select("items")
+    multi = baskets(spread(purchases), menu).where(F.size("items") >= 2).select("items")
     if menu_ids.count() <= dense_limit:
         ids = np.array(sorted(r[0] for r in menu_ids.collect()), dtype=np.int64)
         partial = multi.mapInPandas(_dense_pair_counter(ids, block), PAIR_SCHEMA)

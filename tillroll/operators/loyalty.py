@@ -263,11 +263,14 @@ def last_premember_purchase_list(purchases: DataFrame, menu: DataFrame,
                                  memberships: DataFrame) -> DataFrame:
     """Last day before joining with the sorted names of every purchase that
     day, repeats kept."""
+    # The aggregation buffer holds one (name, units) entry per dish; the
+    # repeated names are only spelled out once the entries are sorted.
+    entries = F.sort_array(F.collect_list(F.struct("product_name", "units")))
+    expanded = F.flatten(F.transform(entries, lambda e: F.array_repeat(
+        e["product_name"], e["units"].cast("int"))))
     return (_last_day_before_joining(purchases, menu, memberships)
             .groupBy("customer_id", "order_date", "join_date")
-            .agg(F.sort_array(F.flatten(F.collect_list(
-                F.array_repeat(F.col("product_name"), F.col("units").cast("int")))))
-                 .alias("product_names")))
+            .agg(expanded.alias("product_names")))
 
 
 def premember_totals(purchases: DataFrame, menu: DataFrame,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment of these jobs is expected to carry.  Adaptive
 # execution re-plans joins from runtime sizes, coalesces small shuffle
@@ -84,3 +84,15 @@ def run_concurrently(tasks, max_workers: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when they arrive in fewer partitions.
+
+    For CPU-bound work (regular expressions per field, numpy over Arrow
+    batches), a small table stored as one split would otherwise run in a
+    single task.  Large inputs already have more splits than cores and are
+    left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_value, split_csv, split_pipe, strip_one_cr
+from ..session import spread
 
 LOADED, REJECTED, HEADER = "loaded", "rejected", "header"
 
@@ -114,18 +115,6 @@ def _by_feed(specs: Sequence[FeedSpec], expr_of, default: Column) -> Column:
     return out.otherwise(default)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when they arrive in fewer partitions.
-
-    Judging lines is CPU-bound (regular expressions per field), so a small
-    delivery read as one split would otherwise parse in a single task.
-    Large inputs already have more splits than cores and are left as they
-    are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def judge_lines(feed_lines: DataFrame, specs: Sequence[FeedSpec] = ALL_FEEDS,
                 spread_rows: bool = False) -> DataFrame:
     """Every line of the given feeds with ``status`` (loaded, rejected or
