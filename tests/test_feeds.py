@@ -13,7 +13,7 @@ from tillroll.plans import feeds as jobs
 from tillroll.sources.feeds import ALL_FEEDS, LOYALTY_FEEDS, SHOP_FEEDS, judge_lines, spec_for
 from tillroll.tables import table_path
 
-from . import feed_reference as ref
+from . import feed_plain as plain
 from .compare import duckdb_rows, rows_of
 
 
@@ -22,18 +22,18 @@ def _lines(folder):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_rejects_match_reference(spark, folder_name):
+def test_rejects_match_plain_reading(spark, folder_name):
     from .conftest import data_root
     folder = f"{data_root()}/{folder_name}"
     expected = Counter()
     for r in _lines(folder):
-        status, reason, _ = ref.judge(r["feed"], r["line"])
+        status, reason, _ = plain.judge(r["feed"], r["line"])
         if status == "rejected":
             expected[(r["line_id"], r["feed"], reason)] += 1
     assert rows_of(jobs.feed_rejects(spark, folder)) == expected
 
 
-def test_typed_rows_match_reference(spark, sf01):
+def test_typed_rows_match_plain_reading(spark, sf01):
     judged = judge_lines(spark.read.parquet(table_path(sf01, "feed_lines")), ALL_FEEDS)
     from tillroll.sources.feeds import typed_rows
     lines = _lines(sf01)
@@ -41,7 +41,7 @@ def test_typed_rows_match_reference(spark, sf01):
         expected = Counter()
         for r in lines:
             if r["feed"] == spec.feed:
-                status, _, row = ref.judge(r["feed"], r["line"])
+                status, _, row = plain.judge(r["feed"], r["line"])
                 if status == "loaded":
                     expected[row] += 1
         assert rows_of(typed_rows(judged, spec)) == expected, spec.feed
@@ -65,7 +65,7 @@ def test_tricky_lines(spark):
         .withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     got = {r.line_id: (r.status, r.reason) for r in judge_lines(df).collect()}
     for line_id, feed, line in rows:
-        status, reason, _ = ref.judge(feed, line)
+        status, reason, _ = plain.judge(feed, line)
         assert got[line_id] == (status, reason), (line_id, line)
     assert got[1] == ("loaded", None) and got[4] == ("loaded", None)
     assert got[2][1] == "bad_value" and got[7][1] == "bad_value"
@@ -79,7 +79,7 @@ def test_lenient_readers(spark, sf01, job, feed):
     expected = Counter()
     for r in _lines(sf01):
         if r["feed"] == feed:
-            row = ref.lenient(feed, r["line"])
+            row = plain.lenient(feed, r["line"])
             if row is not None:
                 expected[(r["line_id"],) + row] += 1
     assert rows_of(getattr(jobs, job)(spark, sf01)) == expected
@@ -89,7 +89,7 @@ def test_ingest_replaces_tables(spark, sf01, scratch_dir):
     feed_lines = spark.read.parquet(table_path(sf01, "feed_lines"))
     expected = Counter()
     for r in _lines(sf01):
-        if ref.judge(r["feed"], r["line"])[0] == "loaded" and r["feed"] in {
+        if plain.judge(r["feed"], r["line"])[0] == "loaded" and r["feed"] in {
                 s.feed for s in SHOP_FEEDS}:
             expected[spec_for(r["feed"]).table] += 1
     for _ in range(2):
@@ -104,7 +104,7 @@ def test_warehouse_load_appends(spark, sf01, scratch_dir):
     expected = Counter()
     for r in _lines(sf01):
         if r["feed"] in {s.feed for s in LOYALTY_FEEDS} and \
-                ref.judge(r["feed"], r["line"])[0] == "loaded":
+                plain.judge(r["feed"], r["line"])[0] == "loaded":
             expected[spec_for(r["feed"]).table] += 1
     assert first == dict(expected)
     assert spark.table(f"{db}.sales").count() == expected["sales"]

@@ -1,8 +1,8 @@
 """Hand-worked answers on two tiny data sets built here.
 
-Loyalty: three dishes, two members, fifteen purchases in January 2021 (the
-classic course example).  Retail: three departments, three categories,
-three customers, five order items.  Expected values are worked out by hand.
+Loyalty: three dishes, two members, fifteen purchases in January 2021.
+Retail: three departments, three categories, three customers, five order
+items.  Expected values are worked out by hand.
 """
 
 from __future__ import annotations
