@@ -72,16 +72,26 @@ def hourly_arrivals_stream(feed_lines: DataFrame, lateness: str = "2 hours") ->
                     F.col("hour.end").cast("timestamp_ntz").alias("hour_end"), "lines"))
 
 
-def write_changes_now(spark: SparkSession, aggregate: DataFrame, changelog: str,
-                      checkpoint: str, partitions: int | None = None) -> None:
-    """Run an update-mode aggregate over what has arrived, appending each
-    batch's changed groups to ``changelog``."""
+def start_changes(spark: SparkSession, aggregate: DataFrame, changelog: str,
+                  checkpoint: str, partitions: int | None = None,
+                  processing_time: str | None = None):
+    """Start an update-mode aggregate that appends each batch's changed
+    groups to ``changelog``.  With ``processing_time`` (e.g. ``"1 minute"``)
+    it keeps running; otherwise it stops once what has arrived is done."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changelog, batch_id)
 
     with state_partitions(spark, partitions):
-        query = start_foreach_batch(aggregate, write, checkpoint, output_mode="update")
-    run_available(query)
+        return start_foreach_batch(aggregate, write, checkpoint, output_mode="update",
+                                   available_now=processing_time is None,
+                                   processing_time=processing_time)
+
+
+def write_changes_now(spark: SparkSession, aggregate: DataFrame, changelog: str,
+                      checkpoint: str, partitions: int | None = None) -> None:
+    """Run an update-mode aggregate over what has arrived, appending each
+    batch's changed groups to ``changelog``."""
+    run_available(start_changes(spark, aggregate, changelog, checkpoint, partitions))
 
 
 def current_values(spark: SparkSession, changelog: str, keys: list[str],
@@ -91,12 +101,19 @@ def current_values(spark: SparkSession, changelog: str, keys: list[str],
     return latest_per_key(read_batches(spark, changelog, schema), keys)
 
 
+def start_windows(spark: SparkSession, aggregate: DataFrame, output: str, checkpoint: str,
+                  partitions: int | None = None, processing_time: str | None = None):
+    """Start a watermarked aggregate in append mode into a Parquet file
+    sink: each window is written once, when it closes."""
+    with state_partitions(spark, partitions):
+        writer = (aggregate.writeStream.format("parquet").option("path", output)
+                  .option("checkpointLocation", checkpoint).outputMode("append"))
+        writer = (writer.trigger(processingTime=processing_time) if processing_time
+                  else writer.trigger(availableNow=True))
+        return writer.start()
+
+
 def append_windows_now(spark: SparkSession, aggregate: DataFrame, output: str,
                        checkpoint: str, partitions: int | None = None) -> None:
-    """Run a watermarked aggregate in append mode into a Parquet file sink:
-    each window is written once, when it closes."""
-    with state_partitions(spark, partitions):
-        query = (aggregate.writeStream.format("parquet").option("path", output)
-                 .option("checkpointLocation", checkpoint).outputMode("append")
-                 .trigger(availableNow=True).start())
-    run_available(query)
+    """Run :func:`start_windows` over what has arrived, then return."""
+    run_available(start_windows(spark, aggregate, output, checkpoint, partitions))
