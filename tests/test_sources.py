@@ -76,3 +76,10 @@ def test_sql_views_chain_with_dataframe_calls(spark):
         SELECT customer_id, MAX(n) OVER (PARTITION BY customer_id) AS top FROM counts
         WHERE n >= :least""", {"least": 1}, p=purchases)
     assert sorted(tuple(r) for r in df.where("top > 1").collect()) == [("A", 2)]
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch_dir):
+    from tillroll.__main__ import find_job, main
+    assert find_job("customer_spend").__name__ == "customer_spend"
+    main(["top_product", sf001, "--out", f"{scratch_dir}/top"])
+    assert spark.read.parquet(f"{scratch_dir}/top").count() == 1

@@ -31,12 +31,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", help="output format (parquet, orc, json)")
+    parser.add_argument("--mode", default="errorifexists",
+                        help="save mode for --out: errorifexists (default), overwrite, append")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"tillroll-{args.job}", master=args.master)
     result = find_job(args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode(args.mode).format(args.format).save(args.out)
     else:
         result.show(20, truncate=False)
 

@@ -125,9 +125,14 @@ def report_json(report: DataFrame) -> DataFrame:
                                    {"ignoreNullFields": "false"}).alias("json"))
 
 
-def write_json_lines(report: DataFrame, folder: str) -> None:
-    """Write a report as JSON-lines files, replacing the folder's contents."""
-    report.write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
+def write_json_lines(report: DataFrame, folder: str, replace: bool = False) -> None:
+    """Write a report as JSON-lines files into ``folder``.
+
+    The folder must not exist unless ``replace`` is set, in which case its
+    previous export is replaced.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    report.write.mode(mode).option("ignoreNullFields", "false").json(folder)
 
 
 def monthly_department_revenue(detail: DataFrame) -> DataFrame:

@@ -114,10 +114,12 @@ def shop_end_to_end(feed_lines: DataFrame, root: str) -> DataFrame:
     stop the run.
     """
     spark = feed_lines.sparkSession
-    ingest_feeds(feed_lines, SHOP_FEEDS, root).collect()
+    ingest_feeds(feed_lines, SHOP_FEEDS, root)
     tables = read_shop_tables(spark, root)
-    write_replace(quality.constraint_audit(tables), f"{root}/audit")
-    return publish_shop_reports(tables, root)
+    _, counts = run_concurrently([
+        lambda: write_replace(quality.constraint_audit(tables), f"{root}/audit"),
+        lambda: publish_shop_reports(tables, root)])
+    return counts
 
 
 def warehouse_load(feed_lines: DataFrame, database: str, location: str) -> DataFrame:

@@ -86,7 +86,7 @@ def report_json(spark: SparkSession, folder: str) -> DataFrame:
     the answer is what a consumer of the files sees.
     """
     out = f"{job_folder(spark, 'report_json')}/category_total"
-    ops.write_json_lines(ops.category_quantity(_detail(spark, folder)), out)
+    ops.write_json_lines(ops.category_quantity(_detail(spark, folder)), out, replace=True)
     return spark.read.text(out).withColumnRenamed("value", "json")
 
 
