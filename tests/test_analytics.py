@@ -136,3 +136,11 @@ def test_forecast_is_weekday_average(spark, sf01):
         key = (r.product_id, r.forecast_date.isoweekday() % 7)
         assert r.forecast_units == pytest.approx(counts.get(key, 0) / 8)
     assert {r.forecast_date for r in rows} == {last + dt.timedelta(days=i) for i in range(1, 15)}
+
+
+def test_customer_numbers_are_distinct(spark, odd):
+    from tillroll.operators.models import customer_numbers
+    rows = customer_numbers(read_table(spark, odd, "purchases")).collect()
+    users = [r.user for r in rows]
+    assert len(set(users)) == len(users) == len({r.customer_id for r in rows})
+    assert all(0 <= u < 2 ** 31 for u in users)
