@@ -93,29 +93,43 @@ def visit_days(purchases: DataFrame) -> DataFrame:
             .agg(F.countDistinct("order_date").alias("visit_days")))
 
 
+def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Dated purchases of listed products, without their names or prices:
+    the narrow rows to aggregate before names are attached."""
+    return (purchases.select(*PURCHASE_COLUMNS)
+            .where(F.col("order_date").isNotNull())
+            .join(menu.select("product_id"), "product_id", "left_semi"))
+
+
+def _named(df: DataFrame, menu: DataFrame) -> DataFrame:
+    return df.join(menu.select("product_id", "product_name"), "product_id", "inner")
+
+
 def daily_item_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Units per (customer, day, dish) over dated priced purchases.
+    """Units per (customer, day, product id) over dated priced purchases.
 
-    The shared pre-aggregate behind the "first day" and "last day"
-    questions: it collapses repeated purchases before any window runs.
+    The shared pre-aggregate behind the "first day" questions: it collapses
+    repeated purchases before any window runs.  Dish names are attached by
+    the callers after the per-customer reduction, so the shuffles carry ids
+    only.
     """
-    return (priced_purchases(purchases, menu)
-            .where(F.col("order_date").isNotNull())
-            .groupBy("customer_id", "order_date", "product_id", "product_name")
+    return (_on_menu(purchases, menu)
+            .groupBy("customer_id", "order_date", "product_id")
             .agg(F.count(F.lit(1)).alias("units")))
 
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """The earliest dated priced purchase of each customer, lowest product
     id on ties."""
-    dated = priced_purchases(purchases, menu).where(F.col("order_date").isNotNull())
-    return first_row(dated, ["customer_id"], [F.col("order_date"), F.col("product_id")],
-                     ["order_date", "product_id", "product_name"])
+    first = first_row(_on_menu(purchases, menu), ["customer_id"],
+                      [F.col("order_date"), F.col("product_id")], ["order_date", "product_id"])
+    return _named(first, menu).select("customer_id", "order_date", "product_id", "product_name")
 
 
 def _first_day(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    return tied_rows(daily_item_counts(purchases, menu), ["customer_id"],
-                     F.col("order_date").asc())
+    firsts = tied_rows(daily_item_counts(purchases, menu), ["customer_id"],
+                       F.col("order_date").asc())
+    return _named(firsts, menu)
 
 
 def first_purchase_all(purchases: DataFrame, menu: DataFrame) -> DataFrame:
