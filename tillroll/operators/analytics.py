@@ -65,26 +65,26 @@ def baskets(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 PAIR_SCHEMA = "product_a long, product_b long, baskets long"
 
 
-def _dense_pair_counter(ids: np.ndarray, block: int):
+def _dense_pair_counter(ids: np.ndarray, words: int, block: int):
     """Per-task co-occurrence counts over a fixed product list.
 
-    Baskets become 0/1 indicator rows; ``X.T @ X`` over blocks of baskets
-    accumulates, for every product pair, the number of baskets holding
-    both.  Only the task's nonzero upper-triangle cells leave the task.
+    Each basket arrives as ``words`` 64-bit masks of dense product indices;
+    the masks are unpacked into 0/1 indicator rows and ``X.T @ X`` over
+    blocks of baskets accumulates, for every product pair, the number of
+    baskets holding both.  Only the task's nonzero upper-triangle cells
+    leave the task.
     """
+    p = len(ids)
+    cols = [f"_w{k}" for k in range(words)]
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        p = len(ids)
         gram = np.zeros((p, p), dtype=np.int64)
         for pdf in batches:
-            items = pdf["items"].to_numpy()
-            for start in range(0, len(items), block):
-                chunk = items[start:start + block]
-                lens = np.fromiter((len(x) for x in chunk), dtype=np.int64, count=len(chunk))
-                if lens.sum() == 0:
-                    continue
-                flat = np.concatenate([np.asarray(x, dtype=np.int64) for x in chunk])
-                x = np.zeros((len(chunk), p), dtype=np.float32)
-                x[np.repeat(np.arange(len(chunk)), lens), np.searchsorted(ids, flat)] = 1.0
+            masks = pdf[cols].to_numpy(dtype="<i8")
+            for start in range(0, len(masks), block):
+                chunk = np.ascontiguousarray(masks[start:start + block]).view(np.uint8)
+                bits = np.unpackbits(chunk, axis=1, bitorder="little")[:, :p]
+                x = bits.astype(np.float32)
                 gram += np.rint(x.T @ x).astype(np.int64)
         a, b = np.nonzero(np.triu(gram, 1))
         if len(a):
@@ -123,18 +123,35 @@ def co_purchase_pairs(purchases: DataFrame, menu: DataFrame, min_baskets: int =
     baskets (a basket is one customer's priced purchases on one day).
 
     When the menu has at most ``dense_limit`` products (checked with a
-    count), its id list is shipped to the tasks and each task adds up a
-    dense co-occurrence matrix; otherwise each Arrow batch counts its pairs
-    sparsely.  Purchases stored in fewer splits than there are cores are
+    count), products get dense indices (a broadcast of that bounded list),
+    each basket is built by a primitive hash aggregate as ``bit_or`` masks
+    of 64 indices per word, and each task adds up a dense co-occurrence
+    matrix; otherwise baskets are collected as id sets and each Arrow batch
+    counts its pairs sparsely.  Purchases stored in fewer splits than there are cores are
     spread first, since basket building and counting are CPU-bound.  Either way each task sends only its partial counts per
     pair to the final ``sum``, never one row per pair per basket.
     """
+    spark = purchases.sparkSession
     menu_ids = menu.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    multi = baskets(spread(purchases), menu).where(F.size("items") >= 2).select("items")
+    source = spread(purchases)
     if menu_ids.count() <= dense_limit:
         ids = np.array(sorted(r[0] for r in menu_ids.collect()), dtype=np.int64)
-        partial = multi.mapInPandas(_dense_pair_counter(ids, block), PAIR_SCHEMA)
+        words = max(1, -(-len(ids) // 64))
+        index = spark.createDataFrame([(int(pid), i) for i, pid in enumerate(ids)],
+                                      "product_id bigint, _idx int")
+        dated = (source.select("customer_id", "order_date", "product_id")
+                 .where(F.col("order_date").isNotNull())
+                 .join(F.broadcast(index), "product_id", "inner"))
+        bit = F.expr("shiftleft(CAST(1 AS BIGINT), _idx % 64)")
+        masks = [F.bit_or(F.when(F.floor(F.col("_idx") / 64) == k, bit).otherwise(F.lit(0)
+                                                                              .cast("bigint")))
+                 .alias(f"_w{k}") for k in range(words)]
+        size = sum((F.bit_count(F.col(f"_w{k}")) for k in range(words)), F.lit(0))
+        multi = (dated.groupBy("customer_id", "order_date").agg(*masks)
+                 .where(size >= 2).select(*[f"_w{k}" for k in range(words)]))
+        partial = multi.mapInPandas(_dense_pair_counter(ids, words, block), PAIR_SCHEMA)
     else:
+        multi = baskets(source, menu).where(F.size("items") >= 2).select("items")
         partial = multi.mapInPandas(_sparse_pair_counter, PAIR_SCHEMA)
     return (partial.groupBy("product_a", "product_b")
             .agg(F.sum("baskets").alias("baskets"))
