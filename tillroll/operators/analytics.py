@@ -143,8 +143,8 @@ def co_purchase_pairs(purchases: DataFrame, menu: DataFrame, min_baskets: int =
                  .where(F.col("order_date").isNotNull())
                  .join(F.broadcast(index), "product_id", "inner"))
         bit = F.expr("shiftleft(CAST(1 AS BIGINT), _idx % 64)")
-        masks = [F.bit_or(F.when(F.floor(F.col("_idx") / 64) == k, bit).otherwise(F.lit(0)
-                                                                              .cast("bigint")))
+        word = F.expr("_idx div 64")
+        masks = [F.bit_or(F.when(word == k, bit).otherwise(F.lit(0).cast("bigint")))
                  .alias(f"_w{k}") for k in range(words)]
         size = sum((F.bit_count(F.col(f"_w{k}")) for k in range(words)), F.lit(0))
         multi = (dated.groupBy("customer_id", "order_date").agg(*masks)
