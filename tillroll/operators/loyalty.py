@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ranking import descending_date, first_row, tied_rows
+from .ranking import descending_date, first_ranked, first_row, tied_rows
 
 PURCHASE_COLUMNS = ("customer_id", "order_date", "product_id")
 
@@ -213,9 +213,9 @@ def favorite_product(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def favorite_product_one(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most bought product, lowest product id on ties."""
-    return first_row(customer_product_counts(purchases, menu), ["customer_id"],
-                     [-F.col("purchases"), F.col("product_id")],
-                     ["product_id", "product_name", "purchases"])
+    return (first_ranked(customer_product_counts(purchases, menu), ["customer_id"],
+                         [F.col("purchases").desc(), F.col("product_id").asc()])
+            .select("customer_id", "product_id", "product_name", "purchases"))
 
 
 def favorite_product_list(purchases: DataFrame, menu: DataFrame) -> DataFrame:

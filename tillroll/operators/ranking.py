@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-__all__ = ["first_row", "tied_rows", "descending_date"]
+__all__ = ["first_row", "first_ranked", "tied_rows", "descending_date"]
 
 
 def descending_date(col: str | Column) -> Column:
@@ -49,3 +49,14 @@ def tied_rows(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Every row of each ``keys`` group that ranks first by ``order``."""
     w = Window.partitionBy(*keys).orderBy(order)
     return df.withColumn("_rank", F.rank().over(w)).where("_rank = 1").drop("_rank")
+
+
+def first_ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per ``keys`` group: the first by ``order`` (a total order).
+
+    A ``row_number() = 1`` filter, planned with a window group limit that
+    keeps one row per group before the shuffle.  For inputs already
+    aggregated per (group, item); raw rows go through :func:`first_row`.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
