@@ -1,6 +1,6 @@
 """Picking the first rows of each group.
 
-Two shapes cover every "first", "last" and "favourite" question:
+Three shapes cover every "first", "last" and "favourite" question:
 
 * :func:`first_row` keeps exactly one row per group.  It is an aggregate,
   ``min(struct(order..., payload...))``, so Spark combines it map-side
@@ -11,6 +11,9 @@ Two shapes cover every "first", "last" and "favourite" question:
   prunes rows before the shuffle.  Callers apply it to data already
   aggregated to one row per (group, item), so a group is bounded by the
   number of distinct items rather than by raw rows.
+* :func:`first_ranked` keeps exactly one row per group of such
+  pre-aggregated rows, with a ``row_number() = 1`` filter that is limited
+  per group before the shuffle in the same way.
 """
 
 from __future__ import annotations
