@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ranking import descending_date, first_ranked, first_row, tied_rows
+from .ranking import first_ranked, first_row, tied_rows
 
 PURCHASE_COLUMNS = ("customer_id", "order_date", "product_id")
 
@@ -227,17 +227,29 @@ def favorite_product_list(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .select("customer_id", "purchases", "product_names"))
 
 
+def _member_daily(purchases: DataFrame, menu: DataFrame, memberships: DataFrame,
+                  keep: F.Column) -> DataFrame:
+    """Units per (member, join date, day, product id) over members' dated
+    priced purchases that satisfy ``keep``; ids only, names come later."""
+    return (_on_menu(purchases, menu)
+            .join(_members(memberships), "customer_id", "inner")
+            .where(keep)
+            .groupBy("customer_id", "join_date", "order_date", "product_id")
+            .agg(F.count(F.lit(1)).alias("units")))
+
+
+_MEMBER_ROW = ("customer_id", "order_date", "join_date", "product_id", "product_name")
+
+
 def first_member_purchase(purchases: DataFrame, menu: DataFrame, memberships: DataFrame,
                           inclusive: bool = True) -> DataFrame:
     """First item each member bought after joining (the join day counts
-    when ``inclusive``)."""
-    mp = member_purchases(purchases, menu, memberships)
+    when ``inclusive``), lowest product id on that day."""
     after = (F.col("order_date") >= F.col("join_date")) if inclusive else \
         (F.col("order_date") > F.col("join_date"))
-    return (first_row(mp.where(after), ["customer_id", "join_date"],
-                      [F.col("order_date"), F.col("product_id")],
-                      ["order_date", "product_id", "product_name"])
-            .select("customer_id", "order_date", "join_date", "product_id", "product_name"))
+    first = first_ranked(_member_daily(purchases, menu, memberships, after), ["customer_id"],
+                         [F.col("order_date").asc(), F.col("product_id").asc()])
+    return _named(first, menu).select(*_MEMBER_ROW)
 
 
 def _before_joining(purchases: DataFrame, menu: DataFrame,
@@ -250,27 +262,25 @@ def last_premember_purchase(purchases: DataFrame, menu: DataFrame,
                             memberships: DataFrame) -> DataFrame:
     """Last item each member bought before joining, lowest product id on
     the last day."""
-    return (first_row(_before_joining(purchases, menu, memberships),
-                      ["customer_id", "join_date"],
-                      [descending_date("order_date"), F.col("product_id")],
-                      ["order_date", "product_id", "product_name"])
-            .select("customer_id", "order_date", "join_date", "product_id", "product_name"))
+    before = F.col("order_date") < F.col("join_date")
+    last = first_ranked(_member_daily(purchases, menu, memberships, before), ["customer_id"],
+                        [F.col("order_date").desc(), F.col("product_id").asc()])
+    return _named(last, menu).select(*_MEMBER_ROW)
 
 
 def _last_day_before_joining(purchases: DataFrame, menu: DataFrame,
                              memberships: DataFrame) -> DataFrame:
-    daily = (_before_joining(purchases, menu, memberships)
-             .groupBy("customer_id", "join_date", "order_date", "product_id", "product_name")
-             .agg(F.count(F.lit(1)).alias("units")))
-    return tied_rows(daily, ["customer_id"], F.col("order_date").desc())
+    before = F.col("order_date") < F.col("join_date")
+    last_day = tied_rows(_member_daily(purchases, menu, memberships, before), ["customer_id"],
+                         F.col("order_date").desc())
+    return _named(last_day, menu)
 
 
 def last_premember_purchase_distinct(purchases: DataFrame, menu: DataFrame,
                                      memberships: DataFrame) -> DataFrame:
     """Every distinct product each member bought on the last day before
     joining."""
-    return (_last_day_before_joining(purchases, menu, memberships)
-            .select("customer_id", "order_date", "join_date", "product_id", "product_name"))
+    return _last_day_before_joining(purchases, menu, memberships).select(*_MEMBER_ROW)
 
 
 def last_premember_purchase_list(purchases: DataFrame, menu: DataFrame,
