@@ -83,3 +83,26 @@ def test_command_line_runs_a_job(spark, sf001, scratch_dir):
     assert find_job("customer_spend").__name__ == "customer_spend"
     main(["top_product", sf001, "--out", f"{scratch_dir}/top"])
     assert spark.read.parquet(f"{scratch_dir}/top").count() == 1
+
+
+def test_csv_lines_inferred_types_and_names(spark, scratch_dir):
+    lines = spark.createDataFrame(
+        [("customer_id,join_date",), ("A,2021-01-07",), ("B,2021-01-09",),
+         ("customer_id,join_date",)], "text string")
+    df = files.csv_lines_inferred(lines, "customer_id,join_date", f"{scratch_dir}/lines")
+    assert df.columns == ["customer_id", "join_date"]
+    assert dict(df.dtypes)["join_date"] == "date"
+    assert sorted(r.customer_id for r in df.collect()) == ["A", "B"]
+
+
+def test_hourly_arrivals_batch(spark):
+    import datetime as dt
+
+    from tillroll.operators.feeds import hourly_arrivals
+    rows = [(1, "sales", dt.datetime(2021, 1, 1, 10, 5), "a"),
+            (2, "sales", dt.datetime(2021, 1, 1, 10, 55), "b"),
+            (3, "menu", dt.datetime(2021, 1, 1, 11, 0), "c")]
+    df = spark.createDataFrame(rows, "line_id long, feed string, received_at timestamp_ntz, "
+                                     "line string")
+    got = {(r.feed, r.lines) for r in hourly_arrivals(df).collect()}
+    assert got == {("sales", 2), ("menu", 1)}
