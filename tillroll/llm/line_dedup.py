@@ -54,7 +54,9 @@ class LineRuns:
 
     def frequent(self) -> DataFrame:
         """Hashes of the lines found in at least ``min_docs`` documents."""
-        return _merged(self.runs()).where(F.col("docs") >= self.min_docs).select(*HASH)
+        frequent = _merged(self.runs()).where(F.col("docs") >= self.min_docs).select(*HASH)
+        # Read from a table, a join with it is broadcast or has its hot keys split.
+        return stored(frequent, "frequent-lines")
 
 
 def _merged(runs: list[DataFrame]) -> DataFrame:
