@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from ..session import checkpoint_root
 
+SLICE = 256  # rows that a Python worker handles at a time
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -35,7 +37,7 @@ def with_struct(df: DataFrame, into: str, fields: str, read: list[str],
         kinds = [to_arrow_type(f.dataType) for f in struct.fields]
         arrow = [pa.field(f.name, kind) for f, kind in zip(struct.fields, kinds)]
         work = start()
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             values = work(*(batch.column(names.index(c)) for c in read))
             values = [v.cast(kind) if isinstance(v, pa.Array) else pa.array(v, kind)
                       for v, kind in zip(values, kinds)]

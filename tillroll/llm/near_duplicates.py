@@ -22,7 +22,7 @@ from .common import free_name, stored, with_struct
 
 BANDS, ROWS = 32, 5  # at a similarity of 0.8, all bands differ in 3 of a million pairs
 BLOCK = 2048         # sets indexed at a time
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 
 U = np.uint64
 

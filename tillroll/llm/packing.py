@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .common import stored, tokenizer_text, with_struct
 
-KNOWN_WORDS = 300_000  # remembered encodings in a worker
+KNOWN_WORDS = 250_000  # encodings remembered in a worker, and as many older ones
 
 
 class WordEncoder:
@@ -32,20 +32,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(text)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         words = text.encode("utf-8", "replace").split()
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        for i in range(0, len(new), 4096):
-            part = new[i:i + 4096]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+        if len(self.known) > KNOWN_WORDS:  # words that still occur come back from the older ones
+            self.known, self.older = {}, self.known
+        new = []
+        for word in set(words).difference(self.known):
+            ids = self.older.get(word)
+            if ids is None:
+                new.append(word)
+            else:
+                self.known[word] = ids
+        for i in range(0, len(new), 1024):
+            self._learn(new[i:i + 1024])
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words together and part their ids by the tokens' offsets."""
+        texts = [w.decode() for w in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        cuts = np.searchsorted([begin for begin, _ in found.offsets], ends).tolist()
+        ids = np.array(found.ids, "<u4").tobytes()
+        self.known.update((w, ids[4 * a:4 * b]) for w, a, b in zip(words, [0, *cuts], cuts))
+
 
 _ready: dict[int, WordEncoder] = {}  # a worker process serves many tasks
 
