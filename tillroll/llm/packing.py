@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .common import stored, tokenizer_text, with_struct
 
-KNOWN_WORDS = 250_000  # encodings remembered in a worker, and as many older ones
+KNOWN_WORDS = 500_000  # encodings remembered in a worker, and as many older ones
 
 
 class WordEncoder:
@@ -31,12 +31,15 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(text)
+        self.keeps_case = '"Lowercase"' not in text
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.encode("utf-8", "replace").split()
+        data = text.encode("utf-8", "replace")
+        # The tokenizer lower-cases all but special strings such as <|endoftext|>.
+        words = (data if self.keeps_case or b"<|" in data else data.lower()).split()
         if len(self.known) > KNOWN_WORDS:  # words that still occur come back from the older ones
             self.known, self.older = {}, self.known
         new = []
