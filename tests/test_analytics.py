@@ -129,12 +129,15 @@ def test_forecast_is_weekday_average(spark, sf01):
     rows = jobs.daily_demand_forecast(spark, sf01).collect()
     purchases = read_table(spark, sf01, "purchases").where("product_id IS NOT NULL").collect()
     last = max(r.order_date for r in purchases if r.order_date)
-    start = last - dt.timedelta(days=55)
-    counts = Counter((r.product_id, r.order_date.isoweekday() % 7)
-                     for r in purchases if r.order_date and start <= r.order_date <= last)
+    weeks = (last - min(r.order_date for r in purchases if r.order_date)).days // 7 + 1
+    counts = Counter()
+    for r in purchases:
+        if r.order_date:
+            counts[r.product_id, r.order_date.isoweekday() % 7] += 0.5 ** ((last - r.order_date).days // 7 / 8)
+    total = sum(0.5 ** (w / 8) for w in range(weeks))
     for r in rows[:200]:
         key = (r.product_id, r.forecast_date.isoweekday() % 7)
-        assert r.forecast_units == pytest.approx(counts.get(key, 0) / 8)
+        assert r.forecast_units == pytest.approx(counts.get(key, 0) / total)
     assert {r.forecast_date for r in rows} == {last + dt.timedelta(days=i) for i in range(1, 15)}
 
 

@@ -1,10 +1,10 @@
-"""Session helpers: concurrent actions, spreading small inputs, output root."""
+"""Session helpers: concurrent actions, output root."""
 
 from __future__ import annotations
 
 import pytest
 
-from tillroll.session import checkpoint_root, run_concurrently, spread
+from tillroll.session import checkpoint_root, run_concurrently
 
 
 def test_run_concurrently_keeps_order_and_raises():
@@ -18,14 +18,6 @@ def test_run_concurrently_keeps_order_and_raises():
         run_concurrently([lambda: 1, boom], max_workers=2)
 
 
-def test_spread_only_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores + 2)
-    assert spread(wide).rdd.getNumPartitions() == cores + 2
-
-
 def test_output_root_prefers_runtime_setting(spark, scratch_dir):
     spark.conf.set("tillroll.output.root", scratch_dir)
     try:

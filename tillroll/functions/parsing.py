@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 # One CSV field after the comma that precedes it: a double-quoted field
 # (quotes doubled inside) that ends the field, or any run of non-commas.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 _PATTERNS = {
-    "bigint": r"^[+-]?[0-9]+$",
-    "int": r"^[+-]?[0-9]+$",
-    "decimal(12,2)": r"^[+-]?([0-9]+(\.[0-9]{1,2})?|\.[0-9]{1,2})$",
-    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]$",
+    "bigint": r"^[+-]?[0-9]+\z",
+    "int": r"^[+-]?[0-9]+\z",
+    "decimal(12,2)": r"^[+-]?([0-9]+(\.[0-9]{1,2})?|\.[0-9]{1,2})\z",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]\z",
 }
 
 SUPPORTED_TYPES = ("string",) + tuple(_PATTERNS)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.points import POINTS_TYPE, PointsRule, points
-from ..session import spread
 from .loyalty import customer_spend, favorite_product_one, priced_purchases
 
 MONEY = "decimal(22,2)"
@@ -127,19 +126,17 @@ def co_purchase_pairs(purchases: DataFrame, menu: DataFrame, min_baskets: int =
     each basket is built by a primitive hash aggregate as ``bit_or`` masks
     of 64 indices per word, and each task adds up a dense co-occurrence
     matrix; otherwise baskets are collected as id sets and each Arrow batch
-    counts its pairs sparsely.  Purchases stored in fewer splits than there are cores are
-    spread first, since basket building and counting are CPU-bound.  Either way each task sends only its partial counts per
+    counts its pairs sparsely.  Either way each task sends only its partial counts per
     pair to the final ``sum``, never one row per pair per basket.
     """
     spark = purchases.sparkSession
     menu_ids = menu.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    source = spread(purchases)
     if menu_ids.count() <= dense_limit:
         ids = np.array(sorted(r[0] for r in menu_ids.collect()), dtype=np.int64)
         words = max(1, -(-len(ids) // 64))
         index = spark.createDataFrame([(int(pid), i) for i, pid in enumerate(ids)],
                                       "product_id bigint, _idx int")
-        dated = (source.select("customer_id", "order_date", "product_id")
+        dated = (purchases.select("customer_id", "order_date", "product_id")
                  .where(F.col("order_date").isNotNull())
                  .join(F.broadcast(index), "product_id", "inner"))
         bit = F.expr("shiftleft(CAST(1 AS BIGINT), _idx % 64)")
@@ -151,7 +148,7 @@ def co_purchase_pairs(purchases: DataFrame, menu: DataFrame, min_baskets: int =
                  .where(size >= 2).select(*[f"_w{k}" for k in range(words)]))
         partial = multi.mapInPandas(_dense_pair_counter(ids, words, block), PAIR_SCHEMA)
     else:
-        multi = baskets(source, menu).where(F.size("items") >= 2).select("items")
+        multi = baskets(purchases, menu).where(F.size("items") >= 2).select("items")
         partial = multi.mapInPandas(_sparse_pair_counter, PAIR_SCHEMA)
     return (partial.groupBy("product_a", "product_b")
             .agg(F.sum("baskets").alias("baskets"))

@@ -13,11 +13,10 @@ Conventions shared by every operator here:
 
 Plans: ``menu`` is a fixed-size price list that the planner broadcasts by
 its measured size; ``memberships`` grows with the data and is joined by
-whatever strategy the planner picks from runtime sizes (broadcast when
-small, otherwise a sort-merge join whose skewed partitions adaptive
-execution splits).  Aggregations are combined map-side, so the catering
-account that holds a large share of all rows is reduced before any
-shuffle.  Windows only ever run over rows already aggregated per
+whatever strategy the planner picks from runtime sizes.  Purchases are
+counted per (customer, day, dish) before that join and combined map-side,
+so the catering account that holds a large share of all rows is reduced
+before any shuffle.  Windows only ever run over rows already aggregated per
 (customer, day, dish).
 """
 
@@ -47,9 +46,15 @@ def priced_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def member_purchases(purchases: DataFrame, menu: DataFrame,
                      memberships: DataFrame) -> DataFrame:
-    """Members' priced purchases with a known date, with the join date."""
-    return (priced_purchases(purchases, menu)
-            .where(F.col("order_date").isNotNull())
+    """Members' priced purchases with a known date, with the join date.
+
+    One row per customer, day and product: ``units`` bought and what they
+    cost together in ``price``.  Purchases are counted before memberships
+    are joined, so a heavy buyer is small by then.
+    """
+    daily = _daily_units(_on_menu(purchases, menu))
+    total = (F.col("price") * F.col("units")).cast("decimal(22,2)")
+    return (daily.join(_menu(menu), "product_id", "inner").withColumn("price", total)
             .join(_members(memberships), "customer_id", "inner"))
 
 
@@ -101,6 +106,11 @@ def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .join(menu.select("product_id"), "product_id", "left_semi"))
 
 
+def _daily_units(purchases: DataFrame) -> DataFrame:
+    return (purchases.groupBy("customer_id", "order_date", "product_id")
+            .agg(F.count(F.lit(1)).alias("units")))
+
+
 def _named(df: DataFrame, menu: DataFrame) -> DataFrame:
     return df.join(menu.select("product_id", "product_name"), "product_id", "inner")
 
@@ -231,11 +241,9 @@ def _member_daily(purchases: DataFrame, menu: DataFrame, memberships: DataFrame,
                   keep: F.Column) -> DataFrame:
     """Units per (member, join date, day, product id) over members' dated
     priced purchases that satisfy ``keep``; ids only, names come later."""
-    return (_on_menu(purchases, menu)
+    return (_daily_units(_on_menu(purchases, menu))
             .join(_members(memberships), "customer_id", "inner")
-            .where(keep)
-            .groupBy("customer_id", "join_date", "order_date", "product_id")
-            .agg(F.count(F.lit(1)).alias("units")))
+            .where(keep))
 
 
 _MEMBER_ROW = ("customer_id", "order_date", "join_date", "product_id", "product_name")
@@ -302,7 +310,8 @@ def premember_totals(purchases: DataFrame, menu: DataFrame,
     """Units and spend of each member strictly before joining."""
     return (_before_joining(purchases, menu, memberships)
             .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("total_spend")))
+            .agg(F.sum("units").alias("items"),
+                 F.sum("price").cast("decimal(22,2)").alias("total_spend")))
 
 
 def member_spend_before_after(purchases: DataFrame, menu: DataFrame,
@@ -312,10 +321,12 @@ def member_spend_before_after(purchases: DataFrame, menu: DataFrame,
     before = F.col("order_date") < F.col("join_date")
     zero = F.lit(0).cast("decimal(22,2)")
     return (mp.groupBy("customer_id")
-            .agg(F.count_if(before).alias("items_before"),
-                 F.coalesce(F.sum(F.when(before, F.col("price"))), zero).alias("spend_before"),
-                 F.count_if(~before).alias("items_after"),
-                 F.coalesce(F.sum(F.when(~before, F.col("price"))), zero).alias("spend_after")))
+            .agg(F.sum(F.when(before, F.col("units")).otherwise(0)).alias("items_before"),
+                 F.coalesce(F.sum(F.when(before, F.col("price"))), zero).cast("decimal(22,2)")
+                 .alias("spend_before"),
+                 F.sum(F.when(~before, F.col("units")).otherwise(0)).alias("items_after"),
+                 F.coalesce(F.sum(F.when(~before, F.col("price"))), zero).cast("decimal(22,2)")
+                 .alias("spend_after")))
 
 
 def daily_revenue(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -377,7 +388,7 @@ def member_spend_by_month_offset(purchases: DataFrame, menu: DataFrame,
                               F.trunc("join_date", "month")).cast("int")
     per_member = (member_purchases(purchases, menu, memberships)
                   .groupBy("customer_id", offset.alias("month_offset"))
-                  .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("spend")))
+                  .agg(F.sum("units").alias("units"), F.sum("price").alias("spend")))
     return (per_member.groupBy("month_offset")
             .agg(F.count(F.lit(1)).alias("members"), F.sum("units").alias("units"),
                  F.sum("spend").cast("decimal(22,2)").alias("spend")))

@@ -105,9 +105,10 @@ GROUP BY p.customer_id
 PROMO_POINTS_BY_SQL_FUNCTION = """
 SELECT p.customer_id,
        CAST(SUM(promo_points(m.product_name, m.price,
-                             DATEDIFF(p.order_date, s.join_date))) AS DECIMAL(38,2))
+                             DATEDIFF(p.order_date, s.join_date)) * p.units) AS DECIMAL(38,2))
          AS total_points
-FROM purchases p
+FROM (SELECT customer_id, order_date, product_id, COUNT(*) AS units
+      FROM purchases GROUP BY customer_id, order_date, product_id) p
 JOIN menu m ON p.product_id = m.product_id
 JOIN memberships s ON p.customer_id = s.customer_id
 WHERE p.order_date IS NOT NULL AND p.order_date <= :end_date

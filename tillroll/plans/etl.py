@@ -47,8 +47,10 @@ def stage_judged_lines(feed_lines: DataFrame, specs: Sequence[FeedSpec],
                        staging: str) -> DataFrame:
     """Judge every line once and store the result partitioned by feed, so
     each target table later reads only its own feed's files."""
-    write_replace(judge_lines(feed_lines, specs), staging, partition_by=["feed"])
-    return feed_lines.sparkSession.read.parquet(staging)
+    judged = judge_lines(feed_lines, specs)
+    write_replace(judged, staging, partition_by=["feed"])
+    # The declared schema also reads a delivery without any line.
+    return feed_lines.sparkSession.read.schema(judged.schema).parquet(staging)
 
 
 def ingest_feeds(feed_lines: DataFrame, specs: Sequence[FeedSpec], root: str) -> DataFrame:

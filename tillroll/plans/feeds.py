@@ -31,23 +31,23 @@ def _feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 def retail_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the six shop feeds into typed tables (replacing them)."""
     return etl.ingest_feeds(_feed_lines(spark, folder), SHOP_FEEDS,
-                            job_folder(spark, "retail_ingest"))
+                            job_folder(spark, "retail_ingest", folder))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered line the loaders refuse, with the reason."""
-    return rejected_lines(judge_lines(_feed_lines(spark, folder), ALL_FEEDS, spread_rows=True))
+    return rejected_lines(judge_lines(_feed_lines(spark, folder), ALL_FEEDS))
 
 
 def retail_publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the four shop report tables from the folder's shop tables."""
     return etl.publish_shop_reports(shop_tables(spark, folder),
-                                    job_folder(spark, "retail_publish_reports"))
+                                    job_folder(spark, "retail_publish_reports", folder))
 
 
 def retail_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered shop files, audit them and publish the reports."""
-    return etl.shop_end_to_end(_feed_lines(spark, folder), job_folder(spark, "retail_end_to_end"))
+    return etl.shop_end_to_end(_feed_lines(spark, folder), job_folder(spark, "retail_end_to_end", folder))
 
 
 def loyalty_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def csv_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
     spec = spec_for("members")
     lines = (_feed_lines(spark, folder).where(F.col("feed") == "members")
              .select(strip_one_cr(F.col("line")).alias("text")))
-    folder_out = f"{job_folder(spark, 'csv_inferred_members')}/lines"
+    folder_out = f"{job_folder(spark, 'csv_inferred_members', folder)}/lines"
     return csv_lines_inferred(lines, spec.header, folder_out)
 
 

@@ -85,7 +85,7 @@ def report_json(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint folder (replacing the previous export) and read back, so
     the answer is what a consumer of the files sees.
     """
-    out = f"{job_folder(spark, 'report_json')}/category_total"
+    out = f"{job_folder(spark, 'report_json', folder)}/category_total"
     ops.write_json_lines(ops.category_quantity(_detail(spark, folder)), out, replace=True)
     return spark.read.text(out).withColumnRenamed("value", "json")
 

@@ -26,7 +26,7 @@ ARRIVAL_LATENESS = "2 hours"
 # Part of every job's checkpoint folder name: raise it when a job's query
 # changes, so the new query starts fresh instead of resuming a checkpoint
 # whose state it cannot read.
-QUERY_VERSION = 2
+QUERY_VERSION = 3
 
 
 def _root(spark: SparkSession, job: str, folder: str) -> str:
@@ -38,8 +38,13 @@ def _typed_schema(spec: FeedSpec) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+# State partitions of a stateful stream.  Its checkpoint keeps the number it
+# first started with, so size it for the load to come, not for one session.
+STATE_PARTITIONS_KEY = "tillroll.stream.state.partitions"
+
+
 def _partitions(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(STATE_PARTITIONS_KEY, "16"))
 
 
 def purchases_stream_load(spark: SparkSession, folder: str) -> DataFrame:

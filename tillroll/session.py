@@ -7,6 +7,7 @@ real cluster), never in a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """A stable folder for ``job`` under the checkpoint root (reruns replace)."""
-    return f"{checkpoint_root(spark)}/tillroll/{job}"
+def job_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A stable folder for ``job`` under the checkpoint root (reruns replace),
+    one for each ``source`` folder where it is given."""
+    folder = f"{checkpoint_root(spark)}/tillroll/{job}"
+    return f"{folder}/{hashlib.sha1(source.encode()).hexdigest()[:12]}" if source else folder
 
 
 def run_concurrently(tasks, max_workers: int = 4) -> list:
@@ -84,15 +87,3 @@ def run_concurrently(tasks, max_workers: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when they arrive in fewer partitions.
-
-    For CPU-bound work (regular expressions per field, numpy over Arrow
-    batches), a small table stored as one split would otherwise run in a
-    single task.  Large inputs already have more splits than cores and are
-    left as they are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -62,8 +62,13 @@ def csv_lines_inferred(lines: DataFrame, header: str, folder: str,
     """
     spark = lines.sparkSession
     body = lines.where(F.col("text") != header).select("text")
-    body.write.mode("overwrite").text(folder)
+    body.write.mode("overwrite").text(f"{folder}/delivered")
+    # Inference counts the columns of the first line, so every line first gets
+    # the header's columns.
     names = header.split(sep)
+    fields = ", ".join(f"`{n}` string" for n in names)
+    even = spark.read.schema(fields).option("sep", sep).csv(f"{folder}/delivered")
+    even.write.mode("overwrite").option("sep", sep).csv(f"{folder}/even")
     df = (spark.read.option("header", False).option("inferSchema", True).option("sep", sep)
-          .option("dateFormat", "yyyy-MM-dd").csv(folder))
-    return df.toDF(*names[: len(df.columns)])
+          .option("dateFormat", "yyyy-MM-dd").csv(f"{folder}/even"))
+    return df.toDF(*names) if df.columns else spark.createDataFrame([], fields)

@@ -28,9 +28,11 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str
 
 
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the table stored as ``<folder>/<name>.parquet``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return file_stream(spark, folder, schema, glob=f"{name}.parquet")
+    """Stream the table stored as ``<folder>/<name>.parquet``, one file or a
+    folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    # Written as a pattern, the path may name a file as well as a folder.
+    return file_stream(spark, f"{path[:-1]}[t]", spark.read.parquet(path).schema)
 
 
 def source_key(*parts: str) -> str:
@@ -60,8 +62,8 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | None = N
         if full is not None:
             df.limit(0).collect()
         return df
-    except AnalysisException:
-        if full is None:
+    except AnalysisException as missing:
+        if full is None or missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], full)
 
@@ -73,7 +75,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
         return df
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
