@@ -329,6 +329,19 @@ def member_spend_before_after(purchases: DataFrame, menu: DataFrame,
                  .alias("spend_after")))
 
 
+def unpriced_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Units, customers and first and last day of each product that was sold
+    but is not on the menu; sales without a product form one row."""
+    return (purchases.select(*PURCHASE_COLUMNS)
+            .join(menu.select("product_id"), "product_id", "left_anti")
+            .groupBy("product_id", "customer_id")
+            .agg(F.count(F.lit(1)).alias("units"), F.min("order_date").alias("first_date"),
+                 F.max("order_date").alias("last_date"))
+            .groupBy("product_id")
+            .agg(F.sum("units").alias("units"), F.count("customer_id").alias("customers"),
+                 F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
+
+
 def daily_revenue(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Units, revenue and distinct diners per purchase date."""
     zero = F.lit(0).cast("decimal(22,2)")

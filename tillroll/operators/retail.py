@@ -77,6 +77,13 @@ def category_quantity(detail: DataFrame) -> DataFrame:
             .orderBy(F.col("quantity").desc(), F.col("category_name").asc()))
 
 
+def category_revenue_by_state(detail: DataFrame) -> DataFrame:
+    """Income per category name and customer state, where both are known."""
+    return (_non_null(detail, ["category_name", "customer_state"])
+            .groupBy("category_name", "customer_state")
+            .agg(_money_sum("order_item_subtotal").alias("total_income")))
+
+
 _CUSTOMER_KEYS = ["order_customer_id", "customer_fname", "customer_lname"]
 
 

@@ -140,6 +140,11 @@ def member_spend_before_after(spark: SparkSession, folder: str) -> DataFrame:
     return ops.member_spend_before_after(*_pmm(spark, folder))
 
 
+def unpriced_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of products missing from the menu, to show what it lacks."""
+    return ops.unpriced_sales(*read_tables(spark, folder, "purchases", "menu"))
+
+
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Units, revenue and distinct diners per day."""
     return ops.daily_revenue(*_pm(spark, folder))

@@ -48,6 +48,11 @@ def category_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return ops.category_quantity(_detail(spark, folder))
 
 
+def category_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Income per category name and customer state, to see where each sells."""
+    return ops.category_revenue_by_state(_detail(spark, folder))
+
+
 def customer_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """Units per named customer, largest first."""
     return ops.customer_quantity(_detail(spark, folder))
