@@ -33,16 +33,14 @@ class MergeTransducer:
     with or without a suffix that marks a word's last symbol.
     """
 
-    def __init__(self, text: str, max_states: int = 150_000):
+    def __init__(self, text: str, max_states: int = 300_000):
         model = json.loads(text)["model"]
         self.vocab: dict[str, int] = model["vocab"]
         self.names = {i: t for t, i in self.vocab.items()}
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): r
                       for r, m in enumerate(model["merges"])}
         self.suffix = model.get("end_of_word_suffix") or ""
-        letters = byte_letters()
-        self.inner = [letters[b] for b in range(256)]
-        self.last = [letters[b] + self.suffix for b in range(256)]
+        self.letters = byte_letters()
         self.max_states = max_states
         self.edge_parts: tuple[dict, dict] = {}, {}
         self._trie()
@@ -153,24 +151,33 @@ class MergeTransducer:
         self.edges[state][symbol] = edge
         return edge
 
-    def _run(self, word: bytes):
-        if len(self.states) > self.max_states:  # bounded memory: compile anew what comes next
+    def _spelled(self, word: bytes) -> list[str] | str:
+        """The symbols of a word; starts anew when too many states are known,
+        so that memory stays bounded."""
+        if len(self.states) > self.max_states:
             self._reset()
-        state, edges, inner = 0, self.edges, self.inner
-        for b in word[:-1]:
-            edge = edges[state].get(inner[b]) or self.step(state, inner[b])
-            state = edge[0]
-            yield edge
-        symbol = self.last[word[-1]]
-        yield edges[state].get(symbol) or self.step(state, symbol)
+        letters = word.decode("latin-1").translate(self.letters)
+        return [*letters[:-1], letters[-1] + self.suffix] if self.suffix and word else letters
 
     def count(self, word: bytes) -> int:
         """Number of tokens of a word: the sum of the counts on its path."""
-        return sum(edge[1] for edge in self._run(word)) if word else 0
+        symbols = self._spelled(word)
+        state, total, edges = 0, 0, self.edges
+        for symbol in symbols:
+            try:
+                state, change, _, _ = edges[state][symbol]
+            except KeyError:
+                state, change, _, _ = self.step(state, symbol)
+            total += change
+        return total
 
     def encode(self, word: bytes) -> list[int]:
         """Token ids of a word, read back from its last token."""
-        path = list(self._run(word)) if word else []
+        symbols = self._spelled(word)
+        state, path = 0, []
+        for symbol in symbols:
+            path.append(self.edges[state].get(symbol) or self.step(state, symbol))
+            state = path[-1][0]
         ids, at = [], len(path)
         while at:
             _, _, token, length = path[at - 1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 from collections.abc import Callable
@@ -36,6 +37,8 @@ def with_struct(df: DataFrame, into: str, fields: str, read: list[str],
 
         kinds = [to_arrow_type(f.dataType) for f in struct.fields]
         arrow = [pa.field(f.name, kind) for f, kind in zip(struct.fields, kinds)]
+        # Workers remember many small objects, none of them in cycles: look through them rarely.
+        gc.set_threshold(200_000, 50, 50)
         work = start()
         for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             values = work(*(batch.column(names.index(c)) for c in read))

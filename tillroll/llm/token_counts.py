@@ -48,6 +48,8 @@ class TokenCounter:
         """Tokens of " piece", or IRREGULAR if it has white space at an end."""
         if not piece or piece[0].isspace() or piece[-1].isspace():
             return IRREGULAR
+        if piece[-1] in ".," and piece[-2:-1].isalpha():  # the mark is a word of its own
+            return self.pieces[piece[:-1]] + 1
         return self._by_word(" " + piece)
 
     def _by_word(self, text: str) -> int:
