@@ -16,7 +16,7 @@ from tillroll.llm.token_counts import TokenCounter, count_tokens
 
 # Made up for the tests: odd white space, contractions, special strings, other scripts.
 BITS = ["a", "b c", " ", "  ", "\n", "\t", "é", "'s", "I'll", "<|endoftext|>", "12", "½", "　",
-        "\x1c", "\x85", "?!", " the", " of", "日本", "\U0001F600", "\r\n", "​", "thing", "A"]
+        "\x1c", "\x85", "?!", "end.", "É,", "e\u0301.", "İ", " the", " of", "日本", "\U0001F600", "\r\n", "​", "thing", "A"]
 
 
 def odd_texts(n: int, seed: int = 7) -> list[str | None]:

@@ -8,6 +8,9 @@ tokenized, then over the partitions' totals.
 
 from __future__ import annotations
 
+import json
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,16 +25,18 @@ class WordEncoder:
     """Token ids of whole texts, as ``tokenizers`` gives them without added
     begin and end tokens.
 
-    The tokenizer must treat white space as a mere separator.  Then a text's
-    ids are those of its words one after the other, and each word is encoded
-    once while it is remembered.
+    The tokenizer must treat white space as a mere separator and part letters
+    from signs.  Then a text's ids are those of its words one after the other,
+    and each word is encoded once while it is remembered.
     """
 
     def __init__(self, text: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(text)
-        self.keeps_case = '"Lowercase"' not in text
+        self.lowers_case = '"Lowercase"' in text
+        # For words that are lower-cased and composed beforehand.
+        self.plain = Tokenizer.from_str(json.dumps(json.loads(text) | {"normalizer": None}))
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -39,25 +44,38 @@ class WordEncoder:
         """The ids as little-endian unsigned 32-bit numbers."""
         data = text.encode("utf-8", "replace")
         # The tokenizer lower-cases all but special strings such as <|endoftext|>.
-        words = (data if self.keeps_case or b"<|" in data else data.lower()).split()
+        words = (data.lower() if self.lowers_case and b"<|" not in data else data).split()
         if len(self.known) > KNOWN_WORDS:  # words that still occur come back from the older ones
             self.known, self.older = {}, self.known
+        new = self._unknown(set(words))
+        # A mark after a letter is a token of its own.
+        marked = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()]
+        if marked:
+            new = self._unknown({*new, *(w[:-1] for w in marked), b".", b","}.difference(marked))
+        for i in range(0, len(new), 1024):
+            self._learn(new[i:i + 1024])
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _unknown(self, words: set[bytes]) -> list[bytes]:
         new = []
-        for word in set(words).difference(self.known):
+        for word in words.difference(self.known):
             ids = self.older.get(word)
             if ids is None:
                 new.append(word)
             else:
                 self.known[word] = ids
-        for i in range(0, len(new), 1024):
-            self._learn(new[i:i + 1024])
-        return b"".join(map(self.known.__getitem__, words))
+        return new
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words together and part their ids by the tokens' offsets."""
-        texts = [w.decode() for w in words]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ends = np.cumsum([len(t) + 1 for t in texts])
+        text, tokenizer = b" ".join(words).decode(), self.tokenizer
+        # Up to U+036F, Python composes and lower-cases exactly as the tokenizer does.
+        if self.lowers_case and "<|" not in text and max(text) < "\u0370":
+            text, tokenizer = unicodedata.normalize("NFC", text).lower(), self.plain
+        found = tokenizer.encode(text, add_special_tokens=False)
+        ends = np.cumsum([len(t) + 1 for t in text.split(" ")])
         cuts = np.searchsorted([begin for begin, _ in found.offsets], ends).tolist()
         ids = np.array(found.ids, "<u4").tobytes()
         self.known.update((w, ids[4 * a:4 * b]) for w, a, b in zip(words, [0, *cuts], cuts))
