@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import analytics as ops
+from tillroll.operators import models
 from tillroll.plans import analytics as jobs
 from tillroll.plans import loyalty
 from tillroll.tables import LOYALTY_TABLES, read_table
@@ -141,9 +142,12 @@ def test_forecast_is_weekday_average(spark, sf01):
     assert {r.forecast_date for r in rows} == {last + dt.timedelta(days=i) for i in range(1, 15)}
 
 
-def test_customer_numbers_are_distinct(spark, odd):
-    from tillroll.operators.models import customer_numbers
-    rows = customer_numbers(read_table(spark, odd, "purchases")).collect()
-    users = [r.user for r in rows]
-    assert len(set(users)) == len(users) == len({r.customer_id for r in rows})
-    assert all(0 <= u < 2 ** 31 for u in users)
+def test_recommendations_follow_what_is_bought_together(spark):
+    day, soup, rice, tea, cake = dt.date(2021, 1, 1), 3_000_000_000, 1, 2, 3
+    bought = [("a", soup), ("a", rice), ("b", soup), ("b", rice), ("b", tea), ("c", soup), ("c", soup), ("d", cake)]
+    purchases = spark.createDataFrame([(c, day, p) for c, p in bought], "customer_id string, order_date date, product_id long")
+    menu = spark.createDataFrame([(p, str(p), 1) for p in (soup, rice, tea, cake)], "product_id long, product_name string, price int")
+    rows = models.dish_recommendations(purchases, menu, n=2).where("customer_id in ('c', 'd')").orderBy("rank").collect()
+    assert [(r.customer_id, r.rank, r.product_id) for r in rows] == [("c", 1, rice), ("c", 2, tea)]
+    assert rows[0].score == pytest.approx(math.log(3) * 2 / math.sqrt(3 * 2))
+    assert rows[1].score == pytest.approx(math.log(3) * 1 / math.sqrt(3 * 1))

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ranking import first_ranked, first_row, tied_rows
+from .ranking import first_ranked, tied_rows
 
 PURCHASE_COLUMNS = ("customer_id", "order_date", "product_id")
 
@@ -131,8 +131,8 @@ def daily_item_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """The earliest dated priced purchase of each customer, lowest product
     id on ties."""
-    first = first_row(_on_menu(purchases, menu), ["customer_id"],
-                      [F.col("order_date"), F.col("product_id")], ["order_date", "product_id"])
+    first = first_ranked(daily_item_counts(purchases, menu), ["customer_id"],
+                         [F.col("order_date"), F.col("product_id")])
     return _named(first, menu).select("customer_id", "order_date", "product_id", "product_name")
 
 

@@ -1,11 +1,7 @@
 """Picking the first rows of each group.
 
-Three shapes cover every "first", "last" and "favourite" question:
+Two shapes cover every "first", "last" and "favourite" question:
 
-* :func:`first_row` keeps exactly one row per group.  It is an aggregate,
-  ``min(struct(order..., payload...))``, so Spark combines it map-side
-  before the shuffle and a group holding a third of all rows never lands
-  whole in one task.
 * :func:`tied_rows` keeps every row that ties for first place.  It is a
   ``rank() = 1`` filter, which Spark plans with a window group limit that
   prunes rows before the shuffle.  Callers apply it to data already
@@ -23,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-__all__ = ["first_row", "first_ranked", "tied_rows", "descending_date"]
+__all__ = ["first_ranked", "tied_rows", "descending_date"]
 
 
 def descending_date(col: str | Column) -> Column:
@@ -32,22 +28,6 @@ def descending_date(col: str | Column) -> Column:
     return -F.unix_date(c)
 
 
-def first_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-              payload: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row lowest in ``order``, with ``payload``.
-
-    ``order`` is compared ascending and left to right; pass
-    :func:`descending_date` or a negated count for "latest" or "largest".
-    Ties on every ``order`` column go to the lowest payload values, so the
-    result is deterministic.
-    """
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [F.col(p).alias(p) for p in payload]
-    best = F.min(F.struct(*fields)).alias("_best")
-    return (df.groupBy(*keys).agg(best)
-              .select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload]))
-
-
 def tied_rows(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Every row of each ``keys`` group that ranks first by ``order``."""
     w = Window.partitionBy(*keys).orderBy(order)
@@ -58,8 +38,8 @@ def first_ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     """One row per ``keys`` group: the first by ``order`` (a total order).
 
     A ``row_number() = 1`` filter, planned with a window group limit that
-    keeps one row per group before the shuffle.  For inputs already
-    aggregated per (group, item); raw rows go through :func:`first_row`.
+    keeps one row per group before the shuffle.  Aggregate
+    raw rows per (group, item) first.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
