@@ -127,6 +127,17 @@ def test_main_text_of_pages(spark):
         0: whole, 1: whole, 2: "No article <here>", 3: "", 4: "", 5: "just text", 6: "cut of<", 7: whole}
 
 
+def test_main_text_of_deeply_nested_pages(spark):
+    deep = "<div>" * 200 + "deep{0}" + "</div>" * 200
+    pages = [  # made-up pages with more levels than paths name
+        f"<body><div><article><p>one</p>{deep.format('')}<p>two</p></article></div><p>out</p></body>",
+        f"<body><article>{deep.format('<nav>menu</nav><div class=ad><p>buy</p></div> end')}</article></body>",
+        f"<body><p>out</p>{deep.format('<article><p>in</p></article>')}</body>"]
+    docs = spark.createDataFrame([(i, f"http://{i}.example/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.main_text.text for r in extract_main_text(docs).collect()} == {
+        0: "one\n\ndeep\n\ntwo", 1: "deep\n\nend", 2: "in"}
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     a, b = (stream(f"<main><h1>x</h1>{rest}</main>") for rest in ("<ul><li>1</li><li>2</li></ul>", "<table><tr><td>1</table>"))
     both = align(a, b)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .common import free_name, stored, with_struct
 
 SLOT = "#"
-DEEPEST = 150  # elements nested deeper count as part of the one they are in
+DEEPEST = 150  # of elements nested deeper, paths name only what tells menus and articles apart
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -38,6 +39,7 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 ENDED_BY = {t: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for t in group}
 BLOCKS_END_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                    "main nav ol p pre section table ul".split())
+ARTICLE = ("article", "main")
 # Elements, and words in class, id or role, of what surrounds an article.
 CHROME = set("head nav header footer aside form button menu dialog".split())
 CHROME_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -53,14 +55,18 @@ def kind_of(tag: str, attributes: str) -> str:
 
 def blocks(page: str):
     """(path of open elements, text) of every block of text, in page order."""
-    stack: list[str] = []
+    stack: list[tuple[str, str]] = []  # tag and path of every open element
+    n_open: Counter[str] = Counter()
     text: list[str] = []
     at = 0
 
     def block():
         words = " ".join(entities.unescape("".join(text)).split())
         text.clear()
-        return [("/".join(stack), words)] if words else []
+        return [(stack[-1][1] if stack else "", words)] if words else []
+
+    def close():
+        n_open[stack.pop()[0]] -= 1
 
     for m in TOKEN.finditer(page):
         text.append(page[at:m.start()])
@@ -72,15 +78,21 @@ def blocks(page: str):
             continue
         yield from block()
         if m["end"]:
-            open_tags = [k.rstrip("!") for k in stack]
-            if tag in open_tags:
-                del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
+            if n_open[tag]:
+                while stack[-1][0] != tag:
+                    close()
+                close()
             continue
-        last = stack[-1].rstrip("!") if stack else ""
+        last = stack[-1][0] if stack else ""
         if last in ENDED_BY.get(tag, ()) or last == "p" and tag in BLOCKS_END_P:
-            stack.pop()
-        if tag not in EMPTY and len(stack) < DEEPEST:
-            stack.append(kind_of(tag, m["rest"]))
+            close()
+        if tag not in EMPTY:
+            path, kind = stack[-1][1] if stack else "", kind_of(tag, m["rest"])
+            if len(stack) < DEEPEST or (kind.endswith("!") and "!" not in path) or (
+                    kind in ARTICLE and kind not in path.split("/")):
+                path = f"{path}/{kind}" if path else kind
+            stack.append((tag, path))
+            n_open[tag] += 1
     text.append(page[at:])
     yield from block()
 
