@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 
 from tillroll.llm.language_id import fit_language_model, identify_language, is_held_out
-from tillroll.llm.pages import align, expression, extract_main_text, stream
+from tillroll.llm.pages import TEXTS, add_texts, align, expression, extract_main_text, stream
 from tillroll.llm.quality import jensen_shannon, judge_quality
 from tillroll.llm.sharding import shard_documents
 
@@ -127,6 +127,28 @@ def test_main_text_of_pages(spark):
         0: whole, 1: whole, 2: "No article <here>", 3: "", 4: "", 5: "just text", 6: "cut of<", 7: whole}
 
 
+def test_text_that_a_host_repeats_is_template(spark):
+    def page(i, inner="", outer=""):  # made-up pages
+        return (f"<body><div class=x1><p>Join our club today</p><ul><li>Top</li><li>New</li></ul></div>{outer}"
+                f"<h1>Title {i}</h1><p>Text {i}</p>{inner}<p>Tell your friends about this page</p></body>")
+    rows = [(i, "http://a.example/", page(i, "<table><tr><td>cell</table>" if i % 3 else "")) for i in range(9)]
+    rows += [(9, "http://a.example/", "<body><p>Other</p></body>"), (10, "http://one.example/", page(10))]
+    rows += [(i, "http://copies.example/", page(0)) for i in (11, 12, 13)]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    got = {r.page_id: r.main_text.text.split("\n\n") for r in extract_main_text(docs).collect()}
+    # Every page with a table has the same cell, and they are more than half.
+    assert [got[i] for i in range(9)] == [[f"Title {i}", f"Text {i}"] for i in range(9)] and got[9] == ["Other"]
+    for i, n in {10: 10, 11: 0, 12: 0, 13: 0}.items():  # nothing to compare with
+        assert got[i] == ["Join our club today", "Top", "New", f"Title {n}", f"Text {n}", "Tell your friends about this page"]
+
+
+def test_frequent_texts_stay_counted():
+    total = {}
+    for i in range(5000):
+        total = add_texts(total, {"notice": 1, f"text {i}": 1})
+    assert len(total) <= 2 * TEXTS and 4900 < total["notice"] <= 5000
+
+
 def test_main_text_of_deeply_nested_pages(spark):
     deep = "<div>" * 200 + "deep{0}" + "</div>" * 200
     pages = [  # made-up pages with more levels than paths name

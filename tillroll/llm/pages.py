@@ -4,12 +4,15 @@ Pages of one host come from few templates.  A wrapper is a union-free regular
 expression over tags and text: it starts as one page's token stream and is
 aligned with one page after the other.  Where they differ, tags that only some
 pages have become optional groups, neighbours of the same kind become one
-repeated group, and text becomes a slot.  The slots that lie in the article,
-outside menus, adverts and the like, hold the main text.
+repeated group, and text becomes a slot.  Text that most pages of the host share
+in a place belongs to the template, whatever its element is called.  What else
+fills the slots in the article, outside menus, adverts and the like, is the main
+text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import json
 import re
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .common import free_name, stored, with_struct
 
 SLOT = "#"
+TEXTS = 512  # counted texts a slot; a text on all pages is found if the slot has under half as many texts a page
 DEEPEST = 150  # of elements nested deeper, paths name only what tells menus and articles apart
 
 TOKEN = re.compile(
@@ -97,46 +101,81 @@ def blocks(page: str):
     yield from block()
 
 
-# A wrapper is a list of groups [kind, optional, repeated, inner groups].
+# A wrapper is a list of groups [kind, optional, repeated, inner groups]; a slot
+# has the number of pages with each of its texts in place of inner groups.
 
-def stream(page: str) -> list:
-    """A page as the wrapper that fits it alone."""
+def mark(words: str) -> str:
+    """Short stand-in for a text."""
+    return hashlib.blake2b(words.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
+def stream(page: str, count_texts: bool = False) -> list:
+    """A page as the wrapper that fits it alone; a text counts once a path."""
     root: list = []
-    for path, _ in blocks(page):
+    counted = set()
+    for path, words in blocks(page):
         level = root
         for kind in path.split("/") if path else []:
             if not level or level[-1][0] != kind:
                 level.append([kind, False, False, []])
             level = level[-1][3]
-        level.append([SLOT, False, False, []])
+        new = count_texts and (path, words) not in counted
+        counted.add((path, words))
+        level.append([SLOT, False, False, {mark(words): 1} if new else {}])
     return fold(root)
 
 
 def fold(groups: list) -> list:
-    """Turn neighbours of the same kind into one repeated group."""
+    """Turn neighbours of the same kind into one repeated group, at all levels."""
+    return fold_level([[kind, optional, repeated, inner if kind == SLOT else fold(inner)]
+                       for kind, optional, repeated, inner in groups])
+
+
+def fold_level(groups: list) -> list:
     folded: list = []
     for kind, optional, repeated, inner in groups:
-        inner = fold(inner)
         if folded and folded[-1][0] == kind:
             before = folded[-1]
-            folded[-1] = [kind, before[1] and optional, True, align(before[3], inner)]
+            folded[-1] = [kind, before[1] and optional, True, align_inner(kind, before[3], inner)]
         else:
             folded.append([kind, optional, repeated, inner])
     return folded
 
 
+def add_texts(a: dict[str, int], b: dict[str, int]) -> dict[str, int]:
+    """Counts of both.  Beyond twice TEXTS texts, all counts drop by the same
+    number until TEXTS are left, so that frequent texts stay and no count is
+    ever too high."""
+    if not a or not b:
+        return a or b
+    total = dict(a)
+    for text, n in b.items():
+        total[text] = total.get(text, 0) + n
+    if len(total) > 2 * TEXTS:
+        least = sorted(total.values(), reverse=True)[TEXTS]
+        total = {text: n - least for text, n in total.items() if n > least}
+    return total
+
+
+def align_inner(kind: str, a, b):
+    return add_texts(a, b) if kind == SLOT else align(a, b)
+
+
 def align(a: list, b: list) -> list:
     """The wrapper that fits whatever ``a`` or ``b`` fits."""
-    if a == b:
-        return a
+    def both(pairs):
+        return [[x[0], x[1] or y[1], x[2] or y[2], align_inner(x[0], x[3], y[3])] for x, y in pairs]
+
+    kinds = [g[0] for g in a], [g[0] for g in b]
+    if kinds[0] == kinds[1]:
+        return both(zip(a, b))
     merged: list = []
     i = j = 0
-    for m in SequenceMatcher(None, [g[0] for g in a], [g[0] for g in b], autojunk=False).get_matching_blocks():
+    for m in SequenceMatcher(None, *kinds, autojunk=False).get_matching_blocks():
         merged += [[kind, True, repeated, inner] for kind, _, repeated, inner in a[i:m.a] + b[j:m.b]]
-        for x, y in zip(a[m.a:m.a + m.size], b[m.b:m.b + m.size]):
-            merged.append([x[0], x[1] or y[1], x[2] or y[2], align(x[3], y[3])])
+        merged += both(zip(a[m.a:m.a + m.size], b[m.b:m.b + m.size]))
         i, j = m.a + m.size, m.b + m.size
-    return fold(merged)
+    return fold_level(merged)
 
 
 def expression(wrapper: list) -> str:
@@ -149,44 +188,81 @@ def expression(wrapper: list) -> str:
 
 
 def slots(wrapper: list, path: tuple[str, ...] = ()):
-    """Paths of the wrapper's text slots."""
+    """Path and counted texts of the wrapper's slots."""
     for kind, _, _, inner in wrapper:
         if kind == SLOT:
-            yield path
+            yield path, inner
         else:
             yield from slots(inner, (*path, kind))
 
 
-def content_slots(wrapper: list) -> dict[str, bool]:
-    """Slots outside menus and the like, and whether they lie in an article."""
-    return {"/".join(p): "article" in p or "main" in p
-            for p in slots(wrapper) if not any(k.endswith("!") for k in p)}
+def with_template_texts(wrapper: list, pages: int) -> list:
+    """The wrapper of a host with so many pages; its slots keep only texts that
+    more than half of them, and two at least, have on the slot's path."""
+    total: Counter = Counter()
+    for path, texts in slots(wrapper):
+        for text, n in texts.items():
+            total[path, text] += n
+
+    def kept(groups, path):
+        return [[kind, optional, repeated, {t: total[path, t] for t in inner if total[path, t] > max(1, pages / 2)}
+                 if kind == SLOT else kept(inner, (*path, kind))] for kind, optional, repeated, inner in groups]
+    return kept(wrapper, ())
+
+
+def content_slots(wrapper: list) -> dict[str, tuple[bool, set[str]]]:
+    """Slots outside menus and the like: whether they lie in an article, and the
+    template's texts there."""
+    content: dict[str, tuple[bool, set[str]]] = {}
+    for path, texts in slots(wrapper):
+        if not any(k.endswith("!") for k in path):
+            content.setdefault("/".join(path), (any(k in ARTICLE for k in path), set()))[1].update(texts)
+    return content
+
+
+def main_text(page: str, content: dict[str, tuple[bool, set[str]]]) -> str:
+    """Text in the content slots that is not the template's.
+
+    If that is under a quarter of the blocks and of the characters, the page is
+    a copy of others on its host, or the only one, and all the text is its own.
+    """
+    found = [(*content[path], words) for path, words in blocks(page) if path in content]
+    in_article = any(inside for inside, _, _ in found)
+    found = [(texts, words) for inside, texts, words in found if inside or not in_article]
+    whole = [words for _, words in found]
+    own = [words for texts, words in found if not texts or mark(words) not in texts]
+    if 4 * len(own) < len(whole) and 4 * sum(map(len, own)) < sum(map(len, whole)):
+        own = whole
+    return "\n\n".join(own)
 
 
 def infer_wrappers(pages: DataFrame, host: str, html: str) -> DataFrame:
-    """One row (host, wrapper) per host, from all its pages.
+    """One row (host, wrapper) per host, from all its pages that have text.
 
     Each task aligns the pages it reads, so that a host's second alignment has
     at most one partial wrapper per task, however many pages the host has.
     """
     def partial(batches):
         found: dict[str, list] = {}
+        pages: Counter[str] = Counter()
         for batch in batches:
             for name, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                made = stream(page.as_py() or "")
+                made = stream(page.as_py() or "", count_texts=True)
                 found[name] = align(found[name], made) if name in found else made
+                pages[name] += bool(made)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w in found.values()], pa.string())],
-            ["host", "wrapper"])
+            [pa.array(list(found), pa.string()), pa.array([pages[name] for name in found], pa.int64()),
+             pa.array([json.dumps(w) for w in found.values()], pa.string())], ["host", "pages", "wrapper"])
 
     def whole(table: pa.Table) -> pa.Table:
-        wrapper: list | None = None
-        for text in sorted(table.column("wrapper").to_pylist()):
-            wrapper = json.loads(text) if wrapper is None else align(wrapper, json.loads(text))
+        wrapper: list = []
+        for i, text in enumerate(sorted(table.column("wrapper").to_pylist())):
+            wrapper = align(wrapper, json.loads(text)) if i else json.loads(text)
+        wrapper = with_template_texts(wrapper, sum(table.column("pages").to_pylist()))
         return pa.table({"host": table.column("host")[:1], "wrapper": [json.dumps(wrapper)]})
 
-    fields = "host string, wrapper string"
-    return pages.select(host, html).mapInArrow(partial, fields).groupBy("host").applyInArrow(whole, fields)
+    partials = pages.select(host, html).mapInArrow(partial, "host string, pages long, wrapper string")
+    return partials.groupBy("host").applyInArrow(whole, "host string, wrapper string")
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "main_text") -> DataFrame:
@@ -194,7 +270,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", in
 
     Blocks are joined by an empty line, white space within one is a single
     space.  A page without an article or main element gives all its text
-    outside menus, adverts and the like.  Null or empty pages give an empty
+    outside menus, adverts and the like.  Text that more than half of a host's
+    pages repeat in the same place is left out.  Null or empty pages give an empty
     text; pages without a url share one wrapper; repeated rows are extracted
     alike.  A column already named ``into`` is replaced.
     """
@@ -205,12 +282,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", in
     wrappers = stored(infer_wrappers(named, host, html), "wrappers").withColumnsRenamed({"host": host, "wrapper": wrapper})
 
     def start():
-        known: dict[str, dict[str, bool]] = {}
-
-        def main_text(page: str, content: dict[str, bool]) -> str:
-            found = [(content[path], words) for path, words in blocks(page) if path in content]
-            in_article = any(inside for inside, _ in found)
-            return "\n\n".join(words for inside, words in found if inside or not in_article)
+        known: dict[str, dict[str, tuple[bool, set[str]]]] = {}
 
         def work(hosts, wrappers, values):
             texts = []
