@@ -63,6 +63,7 @@ def test_quality_counts_and_verdicts(spark):
     texts = [None, "", " \n\x0b", "a\xa0b c", "x\nx\n x\n\ny", *(prose(rng.randint(1, 200)) for _ in range(40))]
     noise = ["%%$$ ".join(prose(90).split()) for _ in range(3)]  # made-up junk
     twice = prose(60)
+    noise += ["%%$$ ".join(prose(n).split()) for n in (25, 50, 79)]
     texts += noise + [f"{twice}\n{twice}", " ".join(["word"] * 30), " ".join(rng.choices("ab", k=300))]
     docs = spark.createDataFrame([(i, t, "en" if i % 3 else None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     for r in judge_quality(docs).collect():

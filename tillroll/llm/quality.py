@@ -107,8 +107,9 @@ def judge_quality(docs: DataFrame, text: str = "text", key: str = "doc_id", lang
     ``base_failed``: fewer than 20 words, or more than 30 % of the words in
     repeated windows.  Other texts are kept if, against the nearest reference
     language, the Jensen-Shannon distances of character classes and common
-    words are within the limits; texts under ``min_words`` words are too short
-    for that and pass, as all do where no document has a reference language.
+    words are within the limits.  Texts under ``min_words`` words are too short
+    for the distance of common words and need only pass the other; where no
+    document of that length has a reference language, both distances are 0.
     Null texts count as empty; null keys and repeated rows are judged like any
     other; other columns of ``docs`` are ignored.
     """
@@ -125,8 +126,8 @@ def judge_quality(docs: DataFrame, text: str = "text", key: str = "doc_id", lang
            if references else none]
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = counted.withColumns({"base_failed": base, "character_distance": far[0], "common_distance": far[1]})
-    natural = (F.col("n_words") < min_words) | (
-        (F.col("character_distance") <= max_characters) & (F.col("common_distance") <= max_common))
+    natural = (F.col("character_distance") <= max_characters) & (
+        (F.col("n_words") < min_words) | (F.col("common_distance") <= max_common))
     return judged.select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", (~F.col("base_failed") & natural).alias("kept"),
                          "character_distance", "common_distance")
