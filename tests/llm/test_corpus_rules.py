@@ -37,6 +37,16 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sum(n == 1 for n in copied) >= 40  # random shards would keep about ten together
 
 
+def test_large_groups_end_in_few_shards(spark):
+    copies = {"a": 2500, "b": 800, "c": 500, "d": 300, "e": 120}
+    texts = [t for t, n in copies.items() for _ in range(n)] + [f"text {i}" for i in range(3780)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shard_documents(docs, shards=8).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {1000}
+    homes = {t: len({r.shard for r in rows if texts[r.doc_id] == t}) for t in copies}
+    assert homes["a"] <= 4 and all(homes[t] == 1 for t in "bcde")
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "a"), (1, "a"), (None, "b")]])
 def test_few_rows_are_sharded(spark, rows):
     got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=5).collect()

@@ -1,9 +1,11 @@
 """Sharding by balanced label propagation.
 
-Documents with equal texts are linked.  Every document starts in a random
-shard; in each round, linked documents ask to move to the shard that holds
-most of their group, and as many moves are granted between two shards as leave
-both within their quota.  The result is then laid out in shard order and cut
+Documents with equal texts are linked.  Large groups are placed first, each in
+the emptiest shard.  Other documents start in a random shard; in each round,
+linked ones ask to move to the shard that holds most of their group, and as many
+moves are granted between two shards as leave both within their quota.
+Documents without links make room: they go wherever the groups leave some.
+The result is then laid out in shard order and cut
 into shards of exactly even size; documents without links lie at the borders,
 so that the cuts rarely part a group.
 """
@@ -16,51 +18,50 @@ from .common import fingerprint, stored
 
 GROUP = ["g1", "g2"]
 SLACK = 1.05  # load over the even share that a shard may reach before the cut
-PARTS = 64  # a group moves in up to this many parts per shard
+PARTS = 64  # groups over this part of a shard are large; a group moves in up to this many parts per shard
+
+
+def _homes(groups: list[tuple[int, int, int]], loads: dict[int, int], even: int) -> list[tuple]:
+    """Shards of large groups (g1, g2, rows), as (g1, g2, home, from, to) with
+    the share of the group between ``from`` and ``to``.  Adds to ``loads``."""
+    homes = []
+    for g1, g2, n in sorted(groups, key=lambda g: (-g[2], g)):
+        done = 0
+        while done < n:
+            home = min(loads, key=lambda s: (loads[s], s))
+            rows = min(n - done, max(1, even - loads[home]))
+            homes.append((g1, g2, home, done / n, (done + rows) / n))
+            loads[home] += rows
+            done += rows
+    return homes
 
 
 def _grants(flows: dict, loads: dict[int, int], quota: float) -> list[tuple]:
-    """The share of each flow (shard, target, large) that may move.
+    """The share of each flow (shard, target) that may move: as many rows as come
+    back the other way, and a part of the target's room."""
+    asked = {t: sum(n for (_, to), n in flows.items() if to == t) for t in loads}
+    return [(shard, target, min(1.0, (flows.get((target, shard), 0)
+                                      + max(0.0, quota - loads[target]) * n / asked[target]) / n))
+            for (shard, target), n in flows.items()]
 
-    Groups that fit a shard go first: as many rows as come back the other way,
-    and a part of the target's room.  Larger groups get the room that is left.
-    """
-    asked = {large: {t: sum(n for (_, to, big), n in flows.items() if (to, big) == (t, large)) for t in loads}
-             for large in (False, True)}
-    granted = []
-    for (shard, target, large), n in flows.items():
-        room = max(0.0, quota - loads[target])
-        if large:
-            share = max(0.0, room - asked[False][target]) / asked[True][target]
-        else:
-            share = (flows.get((target, shard, False), 0) + room * n / asked[False][target]) / n
-        granted.append((shard, target, large, min(1.0, share)))
-    return granted
-
-
-def _propagate(parts: DataFrame, loads: dict[int, int], shards: int, rounds: int) -> DataFrame:
-    """Move the ``parts`` (g1, g2, part, rows, shard) of linked groups."""
+
+def _propagate(parts: DataFrame, loads: dict[int, int], quota: float, rounds: int) -> DataFrame:
+    """Move the ``parts`` (g1, g2, part, rows, shard) of small linked groups;
+    ``loads`` are the linked rows of each shard."""
     spark = parts.sparkSession
-    quota = SLACK * sum(loads.values()) / shards
     for step in range(rounds):
         held = parts.groupBy(*GROUP, "shard").agg(F.sum("rows").alias("held"))
-        in_group = Window.partitionBy(*GROUP)  # at most one row per shard
-        order = in_group.orderBy(F.desc("held"), F.xxhash64(*GROUP, "shard"))
-        homes = (held.withColumns({"total": F.sum("held").over(in_group), "place": F.row_number().over(order)})
-                 .withColumn("homes", F.ceil(F.col("total") / quota).cast("int"))
-                 .where("place <= homes"))
-        home_of = homes.groupBy(*GROUP).agg(F.sort_array(F.collect_list("shard")).alias("home"))
-        asked = parts.join(home_of, GROUP).withColumn("target", F.when(
-            F.array_contains("home", F.col("shard")), F.col("shard")).otherwise(
-            F.get("home", F.pmod(F.xxhash64("part"), F.size("home")).cast("int"))))
-        asked = stored(asked.withColumn("large", F.size("home") > 1).drop("home"), "shard-moves")
-        flows = {(r.shard, r.target, r.large): r.n for r in  # at most 2 x shards x shards rows
-                 asked.where("shard <> target").groupBy("shard", "target", "large").agg(F.sum("rows").alias("n")).collect()}
+        full = F.col("shard").isin([s for s, n in loads.items() if n >= quota])
+        order = Window.partitionBy(*GROUP).orderBy(full, F.desc("held"), F.xxhash64(*GROUP, "shard"))  # a row per shard
+        homes = held.withColumn("place", F.row_number().over(order)).where("place = 1")
+        asked = stored(parts.join(homes.select(*GROUP, F.col("shard").alias("target")), GROUP), "shard-moves")
+        flows = {(r.shard, r.target): r.n for r in  # at most shards x shards rows
+                 asked.where("shard <> target").groupBy("shard", "target").agg(F.sum("rows").alias("n")).collect()}
         if not flows:
-            return asked.drop("target", "large")
-        grants = spark.createDataFrame(_grants(flows, loads, quota), "shard int, target int, large boolean, share double")
+            return asked.drop("target")
+        grants = spark.createDataFrame(_grants(flows, loads, quota), "shard int, target int, share double")
         chance = F.pmod(F.xxhash64(F.lit(step), *GROUP, "part"), F.lit(1 << 20)) / float(1 << 20)
-        parts = (asked.join(F.broadcast(grants), ["shard", "target", "large"], "left")
+        parts = (asked.join(F.broadcast(grants), ["shard", "target"], "left")
                  .withColumn("moves", F.coalesce(chance < F.col("share"), F.lit(False))))
         parts = stored(parts.select(*GROUP, "part", "rows", F.when(F.col("moves"), F.col("target")).otherwise(
             F.col("shard")).alias("shard"), F.when(F.col("moves"), F.col("shard")).alias("left")), "shard-parts")
@@ -71,6 +72,18 @@ def _propagate(parts: DataFrame, loads: dict[int, int], shards: int, rounds: int
     return parts
 
 
+def _filled(loads: dict[int, int], total: int) -> list[float]:
+    """Where each shard but the first begins among the unlinked documents, as
+    shares of them, if they fill the shards to an even size."""
+    free = max(1, total - sum(loads.values()))
+    begins, linked, given = [], 0, 0.0
+    for shard in sorted(loads)[:-1]:
+        linked += loads[shard]
+        given = max(given, (shard + 1) * total / len(loads) - linked)
+        begins.append(given / free)
+    return begins
+
+
 def numbered(df: DataFrame, order: list[str], into: str) -> DataFrame:
     """Number all rows from 0 in the given order, sorting in parallel."""
     in_part = F.monotonically_increasing_id()
@@ -103,15 +116,26 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4, text: st
     rows = stored(rows.withColumn("part", F.pmod(spot, F.lit(shards * PARTS)).cast("int")), "shard-rows")
     parts = rows.groupBy(*GROUP, "part").agg(F.count("*").alias("rows")).withColumn("shard", F.col("part") % shards)
     sizes = parts.groupBy(*GROUP).agg(F.sum("rows").alias("group_rows")).where("group_rows > 1")
+    sizes = stored(sizes, "shard-groups")
+    total = rows.count()
+    large = F.col("group_rows") * (shards * PARTS) > total  # so there are at most shards x PARTS of them
     loads = dict.fromkeys(range(shards), 0)
-    loads.update({r.shard: r.n for r in parts.groupBy("shard").agg(F.sum("rows").alias("n")).collect()})
-    total = sum(loads.values())
-    linked = stored(parts.join(sizes, GROUP, "left_semi"), "shard-parts")
-    moved = _propagate(linked, loads, shards, rounds).select(*GROUP, "part", F.col("shard").alias("moved"))
+    homes = docs.sparkSession.createDataFrame(
+        _homes([tuple(r) for r in sizes.where(large).select(*GROUP, "group_rows").collect()], loads, -(-total // shards)),
+        "g1 long, g2 long, home int, from double, to double")
+    at = (F.col("part") + 0.5) / (shards * PARTS)
+    settled = parts.join(F.broadcast(homes), GROUP).where((at >= F.col("from")) & (at < F.col("to")))
+    linked = stored(parts.join(sizes.where(~large), GROUP, "left_semi"), "shard-parts")
+    for r in linked.groupBy("shard").agg(F.sum("rows").alias("n")).collect():
+        loads[r.shard] += r.n
+    moved = _propagate(linked, loads, SLACK * total / shards, rounds).select(*GROUP, "part", F.col("shard").alias("moved"))
+    moved = moved.unionByName(settled.select(*GROUP, "part", F.col("home").alias("moved")))
     # Within a shard: half of the single documents, the groups, the other half.
     single = F.when(F.col("part") < shards * PARTS // 2, 0).otherwise(2)
+    chance = F.pmod(F.xxhash64(F.lit(19), "key"), F.lit(1 << 30)) / float(1 << 30)
+    filled = sum(((chance >= begin).cast("int") for begin in _filled(loads, total)), F.lit(0))
     placed = rows.join(moved, [*GROUP, "part"], "left").select(
-        "key", "size", "text_crc32", *GROUP, F.coalesce("moved", F.col("part") % shards).alias("label"),
+        "key", "size", "text_crc32", *GROUP, F.coalesce("moved", filled).alias("label"),
         F.when(F.col("moved").isNull(), single).otherwise(1).alias("zone"))
     ordered = numbered(placed, ["label", "zone", *GROUP, "key"], "position")
     shard = F.expr(f"position * {shards} div {max(total, 1)}")
