@@ -23,7 +23,11 @@ from tillroll.llm.packing import piece_report
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognisable language, learned from the labelled ones."""
+    """Documents with a letter in their text; without any labelled document, none.
+
+    Text in a language that no document is labelled with passes as the nearest
+    known one, however low its score.
+    """
     into = free_name(docs, "language")
     found = identify_language(docs, fit_language_model(docs), into=into)
     return found.where(F.col(into)["lang"] != UNKNOWN).select(*docs.columns)
