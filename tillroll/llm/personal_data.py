@@ -323,11 +323,16 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def personal_report(docs: DataFrame) -> DataFrame:
+    """Per document the numbers of certain finds by kind, their checksum, and all spans."""
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("personal.certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(docs.select("doc_id", "text"))
+    return found.select("doc_id", *map(number_of, KINDS), F.sha2(span_list(F.col("personal.certain")), 256).alias("base_sha256"),
+                        span_list(F.col("personal.spans")).alias("spans"))
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: numbers of certain finds by kind, their
-    checksum, and all spans."""
-    found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    certain = F.col("personal.certain")
-    return found.select(
-        "doc_id", *(F.size(F.filter(certain, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(span_list(certain), 256).alias("base_sha256"), span_list(F.col("personal.spans")).alias("spans"))
+    """Personal data in every document."""
+    return personal_report(spark.read.parquet(f"{folder}/documents.parquet"))
