@@ -180,3 +180,23 @@ def repeat_orders(retail_orders: DataFrame, excluded_status: tuple[str, ...] = (
     gap_days = F.when(F.col("orders") > 1, span_days / (F.col("orders") - 1))
     return per.select(F.col("order_customer_id").alias("customer_id"), "orders", "first_order",
                       "last_order", F.round(gap_days, 6).alias("mean_days_between"))
+
+
+def income_subtotals(detail: DataFrame) -> DataFrame:
+    """Income and units by department, customer state and month, with the
+    subtotals of every combination of the three.
+
+    ``by_department``, ``by_state`` and ``by_month`` tell whether a row is
+    split by them, so a missing state differs from a subtotal over all states.
+    The items are summed at the finest level first; only those sums are
+    repeated for the other seven.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    finest = (detail.groupBy("department_name", "customer_state", month)
+              .agg(F.sum("order_item_subtotal").alias("income"), F.sum("order_item_quantity").alias("units")))
+    levels = {"by_department": "department_name", "by_state": "customer_state", "by_month": "month"}
+    return (finest.cube(*levels.values())
+            .agg(*((F.grouping(column) == 0).alias(flag) for flag, column in levels.items()),
+                 F.coalesce(F.sum("income"), F.lit(0)).cast(MONEY).alias("total_income"),
+                 F.sum("units").cast("bigint").alias("quantity"))
+            .select(*levels, *levels.values(), "total_income", "quantity"))

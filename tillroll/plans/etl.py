@@ -44,10 +44,10 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def stage_judged_lines(feed_lines: DataFrame, specs: Sequence[FeedSpec],
-                       staging: str) -> DataFrame:
+                       staging: str, keyed: bool = False) -> DataFrame:
     """Judge every line once and store the result partitioned by feed, so
     each target table later reads only its own feed's files."""
-    judged = judge_lines(feed_lines, specs)
+    judged = judge_lines(feed_lines, specs, keyed)
     write_replace(judged, staging, partition_by=["feed"])
     # The declared schema also reads a delivery without any line.
     return feed_lines.sparkSession.read.schema(judged.schema).parquet(staging)

@@ -60,8 +60,8 @@ def loyalty_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 def loyalty_report_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ten loyalty answers as tables of a warehouse database whose
     input tables are the folder's Parquet files, registered by name."""
-    database = "tillroll_loyalty"
-    location = job_folder(spark, database)
+    location = job_folder(spark, "loyalty_answers", folder)
+    database = f"loyalty_answers_{location.rsplit('/', 1)[-1]}"
     catalog.create_database(spark, database, location, use=False)
     for table, source in (("sales", "purchases"), ("menu", "menu"),
                           ("members", "memberships")):

@@ -225,3 +225,18 @@ SELECT order_customer_id AS customer_id, COUNT(DISTINCT order_id) AS orders,
 FROM retail_orders WHERE order_status IS NULL OR order_status <> 'CANCELED'
 GROUP BY order_customer_id
 """
+
+
+def retail_income_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop income by department, state and month with all subtotals."""
+    return ops.income_subtotals(detail_of(shop_tables(spark, folder)))
+
+
+RETAIL_INCOME_SUBTOTALS_SQL = f"""
+WITH {_DETAIL}
+SELECT GROUPING(department_name) = 0 AS by_department, GROUPING(customer_state) = 0 AS by_state,
+       GROUPING(month) = 0 AS by_month, department_name, customer_state, month,
+       COALESCE(SUM(order_item_subtotal), 0) AS total_income, SUM(order_item_quantity) AS quantity
+FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM detail)
+GROUP BY CUBE (department_name, customer_state, month)
+"""

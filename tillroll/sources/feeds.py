@@ -114,13 +114,13 @@ def _by_feed(specs: Sequence[FeedSpec], expr_of, default: Column) -> Column:
     return out.otherwise(default)
 
 
-def judge_lines(feed_lines: DataFrame, specs: Sequence[FeedSpec] = ALL_FEEDS) -> DataFrame:
-    """Every line of the given feeds with ``status`` (loaded, rejected or
-    header), ``reason`` for rejects and its split ``fields``.
+def judged(lines: DataFrame, specs: Sequence[FeedSpec] = ALL_FEEDS, keyed: bool = False) -> DataFrame:
+    """Add ``status`` (loaded, rejected or header), ``reason`` for rejects and
+    the split ``fields`` to lines with their ``feed`` and ``text``.
+
+    With ``keyed``, an empty first field rejects the lines of every feed, not
+    only of the comma feeds.
     """
-    text = strip_one_cr(F.col("line"))
-    lines = (feed_lines.where(F.col("feed").isin([s.feed for s in specs]))
-             .select("line_id", "feed", "received_at", text.alias("text")))
     fields = _by_feed(specs, lambda s: split_csv(F.col("text")) if s.comma
                       else split_pipe(F.col("text")), F.array())
     # Produced by a generator, the split is computed once per line: filters
@@ -132,15 +132,22 @@ def judge_lines(feed_lines: DataFrame, specs: Sequence[FeedSpec] = ALL_FEEDS) ->
     n = F.size("fields")
     reason = (F.when(n != _by_feed(specs, lambda s: F.lit(len(s.columns)), F.lit(-1)),
                      F.lit("field_count"))
-              .when(_by_feed(specs, lambda s: (F.get(F.col("fields"), 0) == "") if s.comma
+              .when(_by_feed(specs, lambda s: (F.get(F.col("fields"), 0) == "") if s.comma or keyed
                              else F.lit(False), F.lit(False)), F.lit("empty_key"))
               .when(_by_feed(specs, lambda s: _bad_value(s, F.col("fields")), F.lit(False)),
                     F.lit("bad_value")))
     status = (F.when(is_header, F.lit(HEADER))
               .when(reason.isNotNull(), F.lit(REJECTED)).otherwise(F.lit(LOADED)))
     return (lines.withColumn("status", status)
-            .withColumn("reason", F.when(F.col("status") == REJECTED, reason))
-            .select("line_id", "feed", "received_at", "status", "reason", "fields"))
+            .withColumn("reason", F.when(F.col("status") == REJECTED, reason)))
+
+
+def judge_lines(feed_lines: DataFrame, specs: Sequence[FeedSpec] = ALL_FEEDS, keyed: bool = False) -> DataFrame:
+    """Every delivered line of the given feeds, as :func:`judged`."""
+    text = strip_one_cr(F.col("line"))
+    lines = (feed_lines.where(F.col("feed").isin([s.feed for s in specs]))
+             .select("line_id", "feed", "received_at", text.alias("text")))
+    return judged(lines, specs, keyed).select("line_id", "feed", "received_at", "status", "reason", "fields")
 
 
 def typed_rows(judged: DataFrame, spec: FeedSpec, keep_line_id: bool = False) -> DataFrame:

@@ -50,6 +50,19 @@ def delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str
             .csv(path))
 
 
+def text_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The lines of a text file (or folder of part files) as column ``line``.
+
+    Only a line feed ends a line; carriage returns and other separators stay
+    in it, and an empty line is one.  ``encoding`` is one in which a line feed
+    is the single byte 10.
+    """
+    lines = spark.read.option("lineSep", "\n").schema("line string").text(path)
+    if encoding.upper() in ("UTF-8", "UTF8"):
+        return lines
+    return lines.select(F.decode(F.col("line").cast("binary"), encoding).alias("line"))
+
+
 def csv_lines_inferred(lines: DataFrame, header: str, folder: str,
                        sep: str = ",") -> DataFrame:
     """Lines of one header CSV file (column ``text``) read back through
