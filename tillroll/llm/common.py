@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ..session import checkpoint_root
@@ -77,11 +77,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A folder in the shared storage that nothing else uses."""
+    return f"{checkpoint_root(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, job: str, by: str | None = None, **options) -> DataFrame:
     """Write a step's rows to the shared folder and read them back, so that
     later steps neither repeat it nor depend on the executors that ran it.
     ``by`` names the last column, to store its values in folders of their own."""
-    folder = f"{checkpoint_root(df.sparkSession)}/tillroll/{job}/{uuid.uuid4().hex}"
+    folder = new_folder(df.sparkSession, job)
     df.write.options(**options).parquet(folder, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -37,6 +37,7 @@ class WordEncoder:
         self.lowers_case = '"Lowercase"' in text
         # For words that are lower-cased and composed beforehand.
         self.plain = Tokenizer.from_str(json.dumps(json.loads(text) | {"normalizer": None}))
+        self.size = self.tokenizer.get_vocab_size()
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -84,6 +85,13 @@ class WordEncoder:
 _ready: dict[int, WordEncoder] = {}  # a worker process serves many tasks
 
 
+def encoder_for(tokenizer: str) -> WordEncoder:
+    key = hash(tokenizer)
+    if key not in _ready:
+        _ready[key] = WordEncoder(tokenizer)
+    return _ready[key]
+
+
 def token_stream(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text",
                  into: str = "stream") -> DataFrame:
     """Add ``into``: each document's ids with the end token, their number, the
@@ -91,10 +99,7 @@ def token_stream(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text
     end = np.array([end_id], "<u4").tobytes()
 
     def start():
-        key = hash(tokenizer)
-        if key not in _ready:
-            _ready[key] = WordEncoder(tokenizer)
-        encoder, part, before = _ready[key], TaskContext.get().partitionId(), [0]
+        encoder, part, before = encoder_for(tokenizer), TaskContext.get().partitionId(), [0]
 
         def work(texts):
             ids = [encoder.encode(t) + end if t else end for t in texts.to_pylist()]

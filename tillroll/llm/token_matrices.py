@@ -1,9 +1,11 @@
 """Token matrices for training: whole documents packed with little padding.
 
-Documents that do not fit a sequence are split into pieces; nothing is cut off.
-Best-fit decreasing then takes the pieces from the longest to the shortest and
-puts each into the open sequence with the least room that still holds it.  A
-segment tree over the free lengths finds that sequence.
+Every task packs the documents it reads, a bounded number of tokens at a time,
+so that token ids are never shuffled.  Documents that do not fit a sequence are
+split into pieces; nothing is cut off.  Best-fit decreasing takes the pieces
+from the longest to the shortest and puts each into the open sequence with the
+least room that still holds it.  A segment tree over the free lengths finds
+that sequence.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from .common import stored, tokenizer_text
-from .packing import token_stream
+from .common import new_folder, tokenizer_text
+from .packing import encoder_for
 
-PIECES = 1 << 18  # planned together by one task
+TOGETHER = 1 << 23  # tokens that are packed together
+ROWS = 128          # sequences handed over at a time
 
 
 class BestFit:
@@ -64,90 +67,101 @@ class BestFit:
         return sequence, self.length - free
 
 
-def plan_sequences(pieces: DataFrame, length: int) -> DataFrame:
-    """Add ``sequence_id`` and ``at`` to pieces (key, start, size).
+class Group:
+    """Documents that are packed together."""
+
+    def __init__(self, length: int, pad: bytes):
+        self.length, self.pad, self.width = length, pad, len(pad)
+        self.positions = np.arange(length, dtype=f"<u{self.width}").tobytes()
+        self.tokens = 0
+        self.pieces: list[tuple[int, int, int | None, bytes]] = []  # tokens, start, key, ids
+
+    def add(self, key: int | None, ids: bytes) -> None:
+        """Take in a document, in pieces that fit a sequence."""
+        step = self.length * self.width
+        for at in range(0, len(ids), step):
+            piece = ids[at:at + step]
+            self.pieces.append((len(piece) // self.width, at // self.width, key, piece))
+        self.tokens += len(ids) // self.width
+
+    def sequences(self) -> list[dict]:
+        """Pack all pieces and start anew."""
+        bins, rows = BestFit(self.length), []
+        for size, start, key, ids in sorted(self.pieces, key=lambda p: -p[0]):
+            number, _ = bins.place(size)
+            if number == len(rows):
+                rows.append(([], [], [0], []))
+            keys, starts, ends, parts = rows[number]
+            keys.append(key)
+            starts.append(start)
+            ends.append(ends[-1] + size)
+            parts.append(ids)
+        self.pieces, self.tokens = [], 0
+        return [self._row(*row) for row in rows]
+
+    def _row(self, keys: list, starts: list, ends: list, parts: list) -> dict:
+        padding = self.length - ends[-1]
+        sizes = [b - a for a, b in zip(ends, ends[1:])] + [padding]
+        return {"n_tokens": ends[-1], "ids": b"".join(parts) + self.pad * padding,
+                "positions": b"".join(self.positions[:n * self.width] for n in sizes), "ends": ends, "keys": keys, "starts": starts}
+
+
+def write_token_matrices(docs: DataFrame, folder: str, tokenizer: str, end_id: int, pad_id: int = 0, length: int = 4096,
+                         text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Pack all documents and write one row per sequence to ``folder``, which
+    must be new, as Parquet; returns them with a gapless ``sequence_id``.
+
+    ``ids`` and ``positions`` hold ``length`` little-endian unsigned numbers
+    each, padded at the end, of 16 bits if the vocabulary fits that, else of
+    32; positions restart with every segment.  ``ends`` are the cumulative
+    lengths of the segments, from 0; ``keys`` and ``starts`` name each
+    segment's document and the ids before it there.
 
-    Tasks plan about ``PIECES`` pieces each, independently; their sequences are
-    numbered one after the other.
+    A null or empty text is its end token alone.  Repeated rows and null keys
+    are packed as rows of their own; an empty table gives no sequence.  Other
+    columns of ``docs`` are ignored.  Every task may leave its last sequences
+    partly filled.
     """
+    fields = "n_tokens int, ids binary, positions binary, ends array<int>, keys array<long>, starts array<long>"
+    schema = pa.schema({"n_tokens": pa.int32(), "ids": pa.binary(), "positions": pa.binary(), "ends": pa.list_(pa.int32()),
+                        "keys": pa.list_(pa.int64()), "starts": pa.list_(pa.int64()), "part": pa.int32(), "local": pa.int64()})
+
     def run(batches):
-        bins, part = BestFit(length), TaskContext.get().partitionId()
+        encoder, part, done = encoder_for(tokenizer), TaskContext.get().partitionId(), 0
+        kind = "<u2" if max(encoder.size, end_id + 1, pad_id + 1) <= 1 << 16 else "<u4"
+        end = np.array([end_id], kind).tobytes()
+        group = Group(length, np.array([pad_id], kind).tobytes())
+
+        def packed():
+            nonlocal done
+            rows = group.sequences()
+            for i in range(0, len(rows), ROWS):
+                chunk = [row | {"part": part, "local": done + n} for n, row in enumerate(rows[i:i + ROWS])]
+                done += len(chunk)
+                yield pa.RecordBatch.from_pylist(chunk, schema=schema)
+
         for batch in batches:
-            placed = [bins.place(n) for n in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([part] * len(placed), pa.int32()),
-                 pa.array([s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int32())],
-                ["row", "start", "size", "part", "local", "at"])
-
-    tasks = pieces.count() // PIECES + 1
-    dealt = pieces.repartition(tasks, F.xxhash64("row", "start")).sortWithinPartitions(F.desc("size"), "row", "start")
-    planned = stored(dealt.mapInArrow(run, "row long, start long, size int, part int, local long, at int"), "sequence-plan")
+            for k, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = encoder.encode(value.as_py() or "")
+                group.add(k, (ids if kind == "<u4" else np.frombuffer(ids, "<u4").astype(kind).tobytes()) + end)
+                if group.tokens >= TOGETHER:
+                    yield from packed()
+        yield from packed()
+
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    rows.mapInArrow(run, f"{fields}, part int, local long").write.option("compression", "zstd").parquet(folder)
+    written = docs.sparkSession.read.schema(f"{fields}, part int, local long").parquet(folder)
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    firsts = (planned.groupBy("part").agg((F.max("local") + 1).alias("n"))  # one row per task
+    firsts = (written.groupBy("part").agg(F.count("*").alias("n"))  # one row per task
               .select("part", F.coalesce(before, F.lit(0)).alias("first")))
-    return planned.join(F.broadcast(firsts), "part").select(
-        "row", "start", (F.col("first") + F.col("local")).alias("sequence_id"), "at")
-
-
-def token_matrices(docs: DataFrame, tokenizer: str, end_id: int, pad_id: int = 0, length: int = 4096,
-                   text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per sequence, ready to be written as binary training data.
-
-    ``ids`` and ``positions`` hold ``length`` little-endian unsigned 32-bit
-    numbers each, padded at the end; positions restart with every segment.
-    ``ends`` are the cumulative lengths of the segments, from 0; ``keys`` and
-    ``starts`` name each segment's document and the ids before it there.
-
-    A null or empty text is its end token alone.  Repeated rows and null keys
-    are packed as rows of their own; an empty table gives no sequence.  Other
-    columns of ``docs`` are ignored.
-    """
-    rows = token_stream(docs.select(F.col(key).cast("long").alias("key"), text), tokenizer, end_id, text)
-    # A row's place in its partition identifies it, whatever its key.
-    number = F.shiftleft(F.col("stream.part").cast("long"), 40) + F.col("stream.begin")
-    rows = stored(rows.select("key", number.alias("row"), "stream.ids", "stream.n_tokens"), "token-rows", compression="zstd")
-    starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(length).cast("long"))
-    pieces = rows.select("row", "n_tokens", F.explode(starts).alias("start"))
-    plan = plan_sequences(pieces.select("row", "start", F.least(F.col("n_tokens") - F.col("start"), F.lit(length))
-                                        .cast("int").alias("size")), length)
-    cut = F.transform(starts, lambda s: F.struct(s.alias("start"), F.substring(
-        F.col("ids"), (s * 4 + 1).cast("int"), F.lit(4 * length)).alias("ids")))
-    segments = rows.select("key", "row", F.explode(cut).alias("s")).select("key", "row", "s.*").join(plan, ["row", "start"])
-
-    def build(batches):
-        sequence, parts = None, []
-        for batch in batches:
-            done = []
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[0] != sequence:
-                    done += [matrix_row(sequence, parts, length, pad_id)] if parts else []
-                    sequence, parts = row[0], []
-                parts.append(row[1:])
-            yield pa.RecordBatch.from_pylist(done, schema=schema)
-        yield pa.RecordBatch.from_pylist([matrix_row(sequence, parts, length, pad_id)] if parts else [], schema=schema)
-
-    schema = pa.schema({"sequence_id": pa.int64(), "n_tokens": pa.int32(), "ids": pa.binary(), "positions": pa.binary(),
-                        "ends": pa.list_(pa.int32()), "keys": pa.list_(pa.int64()), "starts": pa.list_(pa.int64())})
-    ordered = segments.select("sequence_id", "key", "start", "ids", "at").repartition("sequence_id")
-    return ordered.sortWithinPartitions("sequence_id", "at").mapInArrow(
-        build, "sequence_id long, n_tokens int, ids binary, positions binary, ends array<int>, keys array<long>, starts array<long>")
-
-
-def matrix_row(sequence: int, parts: list[tuple], length: int, pad_id: int) -> dict:
-    """A sequence from its segments (key, start, ids, offset), in their order."""
-    sizes = [len(ids) // 4 for _, _, ids, _ in parts]
-    used = sum(sizes)
-    padding = length - used
-    positions = np.concatenate([np.arange(n, dtype="<u4") for n in (*sizes, padding)])
-    return {"sequence_id": sequence, "n_tokens": used, "positions": positions.tobytes(),
-            "ids": b"".join(ids for _, _, ids, _ in parts) + np.full(padding, pad_id, "<u4").tobytes(),
-            "ends": np.cumsum([0, *sizes]).tolist(), "keys": [p[0] for p in parts], "starts": [p[1] for p in parts]}
+    return written.join(F.broadcast(firsts), "part").select(
+        (F.col("first") + F.col("local")).alias("sequence_id"), *(f.name for f in written.schema[:6]))
 
 
 def document_matrices(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Sequences of 4096 tokens over all documents: their segments, and
-    checksums of the id and position rows."""
+    checksums of the id and position rows that were written."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    made = token_matrices(docs, tokenizer_text("word_bpe_49k.json", tokenizer_dir), end_id=49407)
+    made = write_token_matrices(docs, new_folder(spark, "token-matrices"), tokenizer_text("word_bpe_49k.json", tokenizer_dir), end_id=49407)
     return made.select("sequence_id", "n_tokens", F.col("keys").alias("doc_ids"), "starts", "ends",
                        F.crc32("ids").alias("ids_crc32"), F.crc32("positions").alias("positions_crc32"))
