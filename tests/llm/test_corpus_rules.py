@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 
 from tillroll.llm.language_id import fit_language_model, identify_language, is_held_out
-from tillroll.llm.pages import TEXTS, add_texts, align, expression, extract_main_text, stream
+from tillroll.llm.pages import align, blocks, expression, extract_main_text, stream
 from tillroll.llm.quality import jensen_shannon, judge_quality
 from tillroll.llm.sharding import shard_documents
 
@@ -153,11 +153,28 @@ def test_text_that_a_host_repeats_is_template(spark):
         assert got[i] == ["Join our club today", "Top", "New", f"Title {n}", f"Text {n}", "Tell your friends about this page"]
 
 
-def test_frequent_texts_stay_counted():
-    total = {}
-    for i in range(5000):
-        total = add_texts(total, {"notice": 1, f"text {i}": 1})
-    assert len(total) <= 2 * TEXTS and 4900 < total["notice"] <= 5000
+def test_articles_keep_what_their_host_repeats(spark):
+    # Made-up recipes: the subheadings and the last line are the same on every page.
+    inner = "<h1>Dish {0}</h1><h2>Ingredients</h2><p>Take {0}.</p><h2>Method</h2><p>Cook {0}.</p><p>Serves four.</p>"
+    rows = [(i, "http://food.example/", f"<body><div>Top</div><article>{inner.format(i)}</article></body>") for i in range(6)]
+    rows += [(i, "http://two.example/", f"<main><p>{i}</p><p>By the editors.</p></main>") for i in (6, 7)]
+    rows += [(i, "http://plain.example/", f"<body><div>We use biscuits</div>{inner.format(i)}</body>") for i in range(8, 13)]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r.page_id: r.main_text.text.split("\n\n") for r in extract_main_text(docs).collect()}
+    for i in range(6):
+        assert got[i] == [f"Dish {i}", "Ingredients", f"Take {i}.", "Method", f"Cook {i}.", "Serves four."]
+    assert got[6] == ["6", "By the editors."]
+    for i in range(8, 13):  # without an article, only headings of what stays are told from the template
+        assert got[i] == [f"Dish {i}", "Ingredients", f"Take {i}.", "Method", f"Cook {i}."]
+
+
+@pytest.mark.parametrize("n", [20, 1500])
+def test_notices_are_found_among_any_number_of_texts(spark, n):
+    pages = ["".join(f"<p>{i} {k}</p>" for k in range(n)) for i in range(10)]  # made-up pages, six with a notice
+    docs = spark.createDataFrame([(i, "http://a.example/", "<p>Sale ends soon</p>" * (i < 6) + page) for i, page in enumerate(pages)],
+                                 "page_id long, url string, html string").repartition(3)
+    for r in extract_main_text(docs).collect():
+        assert r.main_text.text == "\n\n".join(f"{r.page_id} {k}" for k in range(n))
 
 
 def test_main_text_of_deeply_nested_pages(spark):
@@ -172,7 +189,7 @@ def test_main_text_of_deeply_nested_pages(spark):
 
 
 def test_alignment_makes_optional_and_repeated_groups():
-    a, b = (stream(f"<main><h1>x</h1>{rest}</main>") for rest in ("<ul><li>1</li><li>2</li></ul>", "<table><tr><td>1</table>"))
+    a, b = (stream(blocks(f"<main><h1>x</h1>{rest}</main>")) for rest in ("<ul><li>1</li><li>2</li></ul>", "<table><tr><td>1</table>"))
     both = align(a, b)
     assert expression(both) == ("<main><h1>#</h1>(<ul><li>(#)+</li></ul>)?(<table><tr><td>#</td></tr></table>)?</main>")
     assert align(both, a) == both and json.loads(json.dumps(both)) == both

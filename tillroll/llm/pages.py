@@ -4,10 +4,11 @@ Pages of one host come from few templates.  A wrapper is a union-free regular
 expression over tags and text: it starts as one page's token stream and is
 aligned with one page after the other.  Where they differ, tags that only some
 pages have become optional groups, neighbours of the same kind become one
-repeated group, and text becomes a slot.  Text that most pages of the host share
-in a place belongs to the template, whatever its element is called.  What else
-fills the slots in the article, outside menus, adverts and the like, is the main
-text.
+repeated group, and text becomes a slot.  The slots in the article, outside
+menus, adverts and the like, hold the main text.
+
+Hosts without article elements have their template told by its text as well:
+what most of their pages repeat in a place belongs to it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .common import free_name, stored, with_struct
 
 SLOT = "#"
-TEXTS = 512  # counted texts a slot; a text on all pages is found if the slot has under half as many texts a page
+COUNTED = 100_000  # texts that a task counts before it hands them over
 DEEPEST = 150  # of elements nested deeper, paths name only what tells menus and articles apart
 
 TOKEN = re.compile(
@@ -43,7 +44,8 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 ENDED_BY = {t: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for t in group}
 BLOCKS_END_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                    "main nav ol p pre section table ul".split())
-ARTICLE = ("article", "main")
+ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements, and words in class, id or role, of what surrounds an article.
 CHROME = set("head nav header footer aside form button menu dialog".split())
 CHROME_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -101,34 +103,33 @@ def blocks(page: str):
     yield from block()
 
 
-# A wrapper is a list of groups [kind, optional, repeated, inner groups]; a slot
-# has the number of pages with each of its texts in place of inner groups.
+def place(path: str, words: str) -> str:
+    """Short stand-in for a text in its place."""
+    return hashlib.blake2b(f"{path}\0{words}".encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
+
+
+def in_article(path: str) -> bool:
+    return not ARTICLE.isdisjoint(path.split("/"))
 
-def mark(words: str) -> str:
-    """Short stand-in for a text."""
-    return hashlib.blake2b(words.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
+# A wrapper is a list of groups [kind, optional, repeated, inner groups].
 
-def stream(page: str, count_texts: bool = False) -> list:
-    """A page as the wrapper that fits it alone; a text counts once a path."""
+def stream(found: list[tuple[str, str]]) -> list:
+    """A page, given by its blocks, as the wrapper that fits it alone."""
     root: list = []
-    counted = set()
-    for path, words in blocks(page):
+    for path, _ in found:
         level = root
         for kind in path.split("/") if path else []:
             if not level or level[-1][0] != kind:
                 level.append([kind, False, False, []])
             level = level[-1][3]
-        new = count_texts and (path, words) not in counted
-        counted.add((path, words))
-        level.append([SLOT, False, False, {mark(words): 1} if new else {}])
+        level.append([SLOT, False, False, []])
     return fold(root)
 
 
 def fold(groups: list) -> list:
     """Turn neighbours of the same kind into one repeated group, at all levels."""
-    return fold_level([[kind, optional, repeated, inner if kind == SLOT else fold(inner)]
-                       for kind, optional, repeated, inner in groups])
+    return fold_level([[kind, optional, repeated, fold(inner)] for kind, optional, repeated, inner in groups])
 
 
 def fold_level(groups: list) -> list:
@@ -136,35 +137,16 @@ def fold_level(groups: list) -> list:
     for kind, optional, repeated, inner in groups:
         if folded and folded[-1][0] == kind:
             before = folded[-1]
-            folded[-1] = [kind, before[1] and optional, True, align_inner(kind, before[3], inner)]
+            folded[-1] = [kind, before[1] and optional, True, align(before[3], inner)]
         else:
             folded.append([kind, optional, repeated, inner])
     return folded
 
 
-def add_texts(a: dict[str, int], b: dict[str, int]) -> dict[str, int]:
-    """Counts of both.  Beyond twice TEXTS texts, all counts drop by the same
-    number until TEXTS are left, so that frequent texts stay and no count is
-    ever too high."""
-    if not a or not b:
-        return a or b
-    total = dict(a)
-    for text, n in b.items():
-        total[text] = total.get(text, 0) + n
-    if len(total) > 2 * TEXTS:
-        least = sorted(total.values(), reverse=True)[TEXTS]
-        total = {text: n - least for text, n in total.items() if n > least}
-    return total
-
-
-def align_inner(kind: str, a, b):
-    return add_texts(a, b) if kind == SLOT else align(a, b)
-
-
 def align(a: list, b: list) -> list:
     """The wrapper that fits whatever ``a`` or ``b`` fits."""
     def both(pairs):
-        return [[x[0], x[1] or y[1], x[2] or y[2], align_inner(x[0], x[3], y[3])] for x, y in pairs]
+        return [[x[0], x[1] or y[1], x[2] or y[2], align(x[3], y[3])] for x, y in pairs]
 
     kinds = [g[0] for g in a], [g[0] for g in b]
     if kinds[0] == kinds[1]:
@@ -188,81 +170,87 @@ def expression(wrapper: list) -> str:
 
 
 def slots(wrapper: list, path: tuple[str, ...] = ()):
-    """Path and counted texts of the wrapper's slots."""
+    """Paths of the wrapper's slots."""
     for kind, _, _, inner in wrapper:
         if kind == SLOT:
-            yield path, inner
+            yield "/".join(path)
         else:
             yield from slots(inner, (*path, kind))
 
 
-def with_template_texts(wrapper: list, pages: int) -> list:
-    """The wrapper of a host with so many pages; its slots keep only texts that
-    more than half of them, and two at least, have on the slot's path."""
-    total: Counter = Counter()
-    for path, texts in slots(wrapper):
-        for text, n in texts.items():
-            total[path, text] += n
-
-    def kept(groups, path):
-        return [[kind, optional, repeated, {t: total[path, t] for t in inner if total[path, t] > max(1, pages / 2)}
-                 if kind == SLOT else kept(inner, (*path, kind))] for kind, optional, repeated, inner in groups]
-    return kept(wrapper, ())
-
-
-def content_slots(wrapper: list) -> dict[str, tuple[bool, set[str]]]:
-    """Slots outside menus and the like: whether they lie in an article, and the
-    template's texts there."""
-    content: dict[str, tuple[bool, set[str]]] = {}
-    for path, texts in slots(wrapper):
-        if not any(k.endswith("!") for k in path):
-            content.setdefault("/".join(path), (any(k in ARTICLE for k in path), set()))[1].update(texts)
-    return content
-
-
-def main_text(page: str, content: dict[str, tuple[bool, set[str]]]) -> str:
-    """Text in the content slots that is not the template's.
+def main_text(page: str, content: set[str], template: set[str]) -> str:
+    """Text in the ``content`` slots.
 
-    If that is under a quarter of the blocks and of the characters, the page is
-    a copy of others on its host, or the only one, and all the text is its own.
+    That of the article, if the page has one, is whole.  Otherwise the texts of
+    the ``template`` go, but for headings of what stays.  If under a quarter of
+    the blocks and of the characters is left, the page is a copy of others on
+    its host, and all the text is its own.
     """
-    found = [(*content[path], words) for path, words in blocks(page) if path in content]
-    in_article = any(inside for inside, _, _ in found)
-    found = [(texts, words) for inside, texts, words in found if inside or not in_article]
+    found = [(path, words) for path, words in blocks(page) if path in content]
+    article = [words for path, words in found if in_article(path)]
+    if article or not template:
+        return "\n\n".join(article or [words for _, words in found])
+    own: list[str] = []
+    titles = False  # whether the text below stays
+    for path, words in reversed(found):
+        titles = place(path, words) not in template or titles and path.rpartition("/")[2] in HEADINGS
+        own += [words] if titles else []
     whole = [words for _, words in found]
-    own = [words for texts, words in found if not texts or mark(words) not in texts]
     if 4 * len(own) < len(whole) and 4 * sum(map(len, own)) < sum(map(len, whole)):
-        own = whole
-    return "\n\n".join(own)
+        return "\n\n".join(whole)
+    return "\n\n".join(reversed(own))
 
 
-def infer_wrappers(pages: DataFrame, host: str, html: str) -> DataFrame:
-    """One row (host, wrapper) per host, from all its pages that have text.
+def merge_wrappers(wrappers: DataFrame) -> DataFrame:
+    """One wrapper (host, wrapper) per host from the many that tasks inferred.
 
-    Each task aligns the pages it reads, so that a host's second alignment has
-    at most one partial wrapper per task, however many pages the host has.
+    Equal ones count once, and those of a large host are aligned in groups
+    first, so that no task holds all of them.
     """
-    def partial(batches):
-        found: dict[str, list] = {}
-        pages: Counter[str] = Counter()
-        for batch in batches:
-            for name, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                made = stream(page.as_py() or "", count_texts=True)
-                found[name] = align(found[name], made) if name in found else made
-                pages[name] += bool(made)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array([pages[name] for name in found], pa.int64()),
-             pa.array([json.dumps(w) for w in found.values()], pa.string())], ["host", "pages", "wrapper"])
-
     def whole(table: pa.Table) -> pa.Table:
         wrapper: list = []
         for i, text in enumerate(sorted(table.column("wrapper").to_pylist())):
             wrapper = align(wrapper, json.loads(text)) if i else json.loads(text)
-        wrapper = with_template_texts(wrapper, sum(table.column("pages").to_pylist()))
         return pa.table({"host": table.column("host")[:1], "wrapper": [json.dumps(wrapper)]})
 
-    partials = pages.select(host, html).mapInArrow(partial, "host string, pages long, wrapper string")
-    return partials.groupBy("host").applyInArrow(whole, "host string, wrapper string")
+    for groups in (256, 1):
+        wrappers = (wrappers.distinct().groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(groups)))
+                    .applyInArrow(lambda _, table: whole(table), "host string, wrapper string"))
+    return wrappers
+
+
+def infer_templates(pages: DataFrame, host: str, html: str) -> DataFrame:
+    """One row (host, wrapper, template) per host, from all its pages.
+
+    ``template`` has the texts, in their places, that more than half of the
+    host's pages without an article have, and two at least.
+    """
+    def partial(batches):
+        wrappers: dict[str, list] = {}
+        counts: Counter[tuple[str, str]] = Counter()
+        for batch in batches:
+            for name, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = list(blocks(page.as_py() or ""))
+                made = stream(found)
+                wrappers[name] = align(wrappers[name], made) if name in wrappers else made
+                if found and not any(in_article(path) for path, _ in found):
+                    counts[name, ""] += 1
+                    counts.update({(name, place(path, words)) for path, words in found})
+            if len(counts) > COUNTED:
+                yield rows([(*key, n, None) for key, n in counts.items()])
+                counts.clear()
+        yield rows([(*key, n, None) for key, n in counts.items()] + [(name, None, None, json.dumps(w)) for name, w in wrappers.items()])
+
+    def rows(made: list[tuple]) -> pa.RecordBatch:
+        kinds = {"host": pa.string(), "place": pa.string(), "n": pa.int64(), "wrapper": pa.string()}
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in made], k) for i, k in enumerate(kinds.values())], list(kinds))
+
+    found = stored(pages.select(host, html).mapInArrow(partial, "host string, place string, n long, wrapper string"), "page-parts")
+    counted = found.where("wrapper is null").groupBy("host", "place").agg(F.sum("n").alias("n"))
+    total = counted.where("place = ''").select("host", F.col("n").alias("pages"))
+    repeated = (counted.where("place <> '' and n > 1").join(total, "host").where("2 * n > pages")
+                .groupBy("host").agg(F.collect_list("place").alias("template")))
+    return merge_wrappers(found.where("wrapper is not null").select("host", "wrapper")).join(repeated, "host", "left")
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "main_text") -> DataFrame:
@@ -276,27 +264,29 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", in
     alike.  A column already named ``into`` is replaced.
     """
     pages = pages.drop(into)
-    host, wrapper = free_name(pages, "host"), free_name(pages, "wrapper")
+    host, wrapper, template = (free_name(pages, c) for c in ("host", "wrapper", "template"))
     named = pages.withColumn(host, F.lower(F.coalesce(
         F.regexp_extract(F.col(url), r"^[A-Za-z][^:/]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit(""))))
-    wrappers = stored(infer_wrappers(named, host, html), "wrappers").withColumnsRenamed({"host": host, "wrapper": wrapper})
+    wrappers = stored(infer_templates(named, host, html), "wrappers").withColumnsRenamed(
+        {"host": host, "wrapper": wrapper, "template": template})
 
     def start():
-        known: dict[str, dict[str, tuple[bool, set[str]]]] = {}
+        known: dict[str, tuple[set[str], set[str]]] = {}
 
-        def work(hosts, wrappers, values):
+        def work(hosts, wrappers, templates, values):
             texts = []
-            for name, text, page in zip(hosts.to_pylist(), wrappers, values):
+            for name, text, places, page in zip(hosts.to_pylist(), wrappers, templates, values):
                 if name not in known:
                     if len(known) > 1000:
                         known.clear()
-                    known[name] = content_slots(json.loads(text.as_py()))
-                texts.append(main_text(page.as_py() or "", known[name]))
+                    content = {path for path in slots(json.loads(text.as_py())) if "!" not in path}
+                    known[name] = content, set(places.as_py() or ())
+                texts.append(main_text(page.as_py() or "", *known[name]))
             return [texts]
         return work
 
     joined = named.join(wrappers, host)
-    return with_struct(joined, into, "text string", [host, wrapper, html], start).drop(host, wrapper)
+    return with_struct(joined, into, "text string", [host, wrapper, template, html], start).drop(host, wrapper, template)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
