@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .common import free_name, with_struct
+from .common import free_name, stored, with_struct
 
 # After lower-casing A to Z, words are runs of a-z, 0-9 and non-ASCII characters.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -75,8 +76,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 13, text: s
     window; one without words matches nothing.  Null texts have no words; an
     item with a null id still covers words, but is not listed.
 
-    Tasks hold at most about ``block_bytes`` of benchmark text at a time: a
-    larger benchmark is searched block after block over the same rows.
+    The driver and each task hold at most about ``block_bytes`` of benchmark
+    text at a time: with a larger benchmark, the rows are stored after each
+    block and searched for the next.
     """
     total = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     blocks = total // block_bytes + 1
@@ -84,13 +86,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 13, text: s
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64(item, item_text), F.lit(blocks)) == block)
         rows = [(r[0], r[1]) for r in part.select(F.col(item).cast("string"), item_text).distinct().collect()]
-        found = _find_block(found, rows, size, text, into, block > 0)
+        shipped = docs.sparkSession.sparkContext.broadcast(rows)
+        found = _find_block(found, shipped, size, text, into, block > 0)
+        if block < blocks - 1:
+            found = stored(found, "passages", compression="zstd")
+            shipped.destroy()
     return found
 
 
-def _find_block(docs: DataFrame, rows: list, size: int, text: str, into: str, again: bool) -> DataFrame:
-    shipped = docs.sparkSession.sparkContext.broadcast(rows)
-
+def _find_block(docs: DataFrame, shipped: Broadcast, size: int, text: str, into: str, again: bool) -> DataFrame:
     def start():
         tables = searches(shipped.value, size)
 
