@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tillroll.llm import near_duplicates
 from tillroll.llm.near_duplicates import connected_components, near_duplicate_groups
 
 
@@ -41,7 +42,8 @@ def family(rng, size, words, changes):
 
 
 @pytest.mark.parametrize("size,block", [(2, 2048), (2, 16), (5, 2048)])
-def test_groups_equal_all_pairs(spark, size, block):
+def test_groups_equal_all_pairs(spark, monkeypatch, size, block):
+    monkeypatch.setattr(near_duplicates, "BY_LEADER", block // 4)  # large families are parted among tasks
     rng = random.Random(size * block)
     texts = [None, "", " \n", "one", "ONE", "É a", "é a", "a b", "a b", "a\tB"]
     for n, words, changes in ((90, 120, 16), (20, 40, 5), (12, 300, 50), (1, 50, 0), (1, 60, 0), (4, 3, 1)):

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from .common import free_name, stored, with_struct
 
 BANDS, ROWS = 32, 5  # at a similarity of 0.8, all bands differ in 3 of a million pairs
-BLOCK = 2048         # sets indexed at a time
+BLOCK = 2048         # sets indexed at a time, and looked up by one task in them
+BY_LEADER = 256      # sets that one task compares with their leader
 KNOWN_WORDS = 200_000
 
 U = np.uint64
@@ -89,23 +90,35 @@ def signatures(docs: DataFrame, text: str, into: str, size: int) -> DataFrame:
     return with_struct(docs, into, "n_shingles long, digest binary, bands array<long>", [text], start)
 
 
-def similar_links(rows: DataFrame, size: int, percent: int) -> DataFrame:
+def similar_links(index: DataFrame, probes: DataFrame, texts: DataFrame, together: int, size: int, percent: int) -> DataFrame:
     """Links (a, b) between similar texts of different components.
 
-    ``rows`` has ``cluster``, ``block``, ``probe``, ``node``, ``component`` and
-    ``text``.  Within a cluster's block, probes are compared with the texts
-    that are none, and these with each other where they are not in the block's
+    ``index`` and ``probes`` have ``cluster``, ``block``, ``node`` and
+    ``component``.  Within a cluster's block, probes are compared with the
+    indexed texts, and these with each other where they are not in the block's
     main component.  One link per text and other component is enough.
+
+    The probes of a large cluster are parted among several tasks, ``together``
+    in each, which all get the index.
     """
+    key = ["cluster", "block"]
+    large = probes.groupBy(*key).agg(F.ceil(F.count("*") / together).cast("int").alias("parts")).where("parts > 1")
+    large = stored(large, "large-blocks")
+    parts = F.coalesce("parts", F.lit(1))
+    rows = probes.join(large, key, "left").select(
+        *key, F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), F.lit(True).alias("probe"), "node", "component").union(
+        index.join(large, key, "left").select(
+            *key, F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(False), "node", "component")).join(texts, "node")
+
     def run(batches):
         group, index, built = None, [], None
         for batch in batches:
             found = []
-            for cluster, block, probe, node, component, text in zip(
-                    *(batch.column(i).to_pylist() for i in range(5)), batch.column(5)):
-                if (cluster, block) != group:
-                    found += inner_links(index, built, percent)
-                    group, index, built = (cluster, block), [], None
+            for cluster, block, part, probe, node, component, text in zip(
+                    *(batch.column(i).to_pylist() for i in range(6)), batch.column(6)):
+                if (cluster, block, part) != group:
+                    found += inner_links(group, index, built, percent)
+                    group, index, built = (cluster, block, part), [], None
                 row = (node, component, shingles(text.as_py(), size))
                 if not probe:
                     index.append(row)
@@ -113,20 +126,20 @@ def similar_links(rows: DataFrame, size: int, percent: int) -> DataFrame:
                     built = built or SetIndex(index)
                     found += built.links(row, percent)
             yield links_batch(found)
-        yield links_batch(inner_links(index, built, percent))
+        yield links_batch(inner_links(group, index, built, percent))
 
-    dealt = rows.select("cluster", "block", "probe", "node", "component", "text").repartition("cluster", "block")
-    return dealt.sortWithinPartitions("cluster", "block", "probe").mapInArrow(run, "a long, b long")
+    dealt = rows.select(*key, "part", "probe", "node", "component", "text").repartition(*key, "part")
+    return dealt.sortWithinPartitions(*key, "part", "probe").mapInArrow(run, "a long, b long")
 
 
 def links_batch(found: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def inner_links(index: list, built, percent: int) -> list:
-    """Links among the indexed texts: all but the main component's are looked up."""
+def inner_links(group: tuple | None, index: list, built, percent: int) -> list:
+    """Links among the indexed texts, found by the first part: all but the main component's are looked up."""
     components = [c for _, c, _ in index]
-    if len(set(components)) < 2:
+    if len(set(components)) < 2 or group[-1]:
         return []
     values, counts = np.unique(components, return_counts=True)
     main = values[counts.argmax()]
@@ -210,10 +223,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     nodes = stored(nodes.withColumn("cluster", F.coalesce("cluster", "node")), "clusters")
     texts = stored(rows.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]), "texts", compression="zstd")
 
-    zero = F.lit(0)
-    with_leader = nodes.where("cluster <> node").select("cluster", zero.alias("block"), F.lit(True).alias("probe"), "node")
-    with_leader = with_leader.union(with_leader.select("cluster", zero, F.lit(False), "cluster").distinct())
-    links = stored(similar_links(with_leader.join(texts, "node").withColumn("component", F.col("node")), size, percent), "links")
+    led = nodes.where("cluster <> node").select("cluster", F.lit(0).cast("long").alias("block"), "node", F.col("node").alias("component"))
+    leaders = led.select("cluster", "block").distinct().select("*", F.col("cluster").alias("node"), F.col("cluster").alias("component"))
+    links = stored(similar_links(leaders, led, texts, BY_LEADER, size, percent), "links")
 
     # Nodes in different components that share a band must still be compared.
     joined = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -235,11 +247,11 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     columns = ["node", "component", "other", "other_blocks"]
     probes = met.where("other <> cluster").select(*columns).union(outside.select(*columns)).distinct()
     probes = probes.select(F.col("other").alias("cluster"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1)).alias("block"),
-                           F.lit(True).alias("probe"), "node", "component")
+                           "node", "component")
     needed = (shared.join(mixed, "bucket", "left_semi").select("cluster").union(probes.select("cluster"))).distinct()
     indexed = placed.join(needed, "cluster", "left_semi").select(
-        "cluster", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.lit(False).alias("probe"), "node", "component")
-    more = similar_links(indexed.union(probes).join(texts, "node"), size, percent)
+        "cluster", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "component")
+    more = similar_links(indexed, stored(probes, "probes"), texts, block, size, percent)
 
     found = connected_components(links.union(more))
     groups = copies.join(found.withColumnRenamed("node", "first"), "first", "left").select(
