@@ -1,13 +1,12 @@
 """Sharding by balanced label propagation.
 
-Documents with equal texts are linked.  Large groups are placed first, each in
-the emptiest shard.  Other documents start in a random shard; in each round,
-linked ones ask to move to the shard that holds most of their group, and as many
-moves are granted between two shards as leave both within their quota.
-Documents without links make room: they go wherever the groups leave some.
-The result is then laid out in shard order and cut
-into shards of exactly even size; documents without links lie at the borders,
-so that the cuts rarely part a group.
+Documents with equal texts are linked and start in random shards.  In each
+round, the parts of a group ask to move to the shards that hold most of it, as
+many shards as the group needs, and as many moves are granted between two shards
+as leave both within their quota.  Documents without links make room: they go
+wherever the groups leave some.  The result is then laid out in shard order and
+cut into shards of exactly even size; documents without links lie at the
+borders, so that the cuts rarely part a group.
 """
 
 from __future__ import annotations
@@ -18,22 +17,7 @@ from .common import fingerprint, stored
 
 GROUP = ["g1", "g2"]
 SLACK = 1.05  # load over the even share that a shard may reach before the cut
-PARTS = 64  # groups over this part of a shard are large; a group moves in up to this many parts per shard
-
-
-def _homes(groups: list[tuple[int, int, int]], loads: dict[int, int], even: int) -> list[tuple]:
-    """Shards of large groups (g1, g2, rows), as (g1, g2, home, from, to) with
-    the share of the group between ``from`` and ``to``.  Adds to ``loads``."""
-    homes = []
-    for g1, g2, n in sorted(groups, key=lambda g: (-g[2], g)):
-        done = 0
-        while done < n:
-            home = min(loads, key=lambda s: (loads[s], s))
-            rows = min(n - done, max(1, even - loads[home]))
-            homes.append((g1, g2, home, done / n, (done + rows) / n))
-            loads[home] += rows
-            done += rows
-    return homes
+PARTS = 64  # a group moves in up to this many parts per shard
 
 
 def _grants(flows: dict, loads: dict[int, int], quota: float) -> list[tuple]:
@@ -46,15 +30,22 @@ def _grants(flows: dict, loads: dict[int, int], quota: float) -> list[tuple]:
 
 
 def _propagate(parts: DataFrame, loads: dict[int, int], quota: float, rounds: int) -> DataFrame:
-    """Move the ``parts`` (g1, g2, part, rows, shard) of small linked groups;
-    ``loads`` are the linked rows of each shard."""
+    """Move the ``parts`` (g1, g2, part, rows, shard) of linked groups; ``loads``
+    are the linked rows of each shard."""
     spark = parts.sparkSession
+    whole = Window.partitionBy(*GROUP)
     for step in range(rounds):
-        held = parts.groupBy(*GROUP, "shard").agg(F.sum("rows").alias("held"))
-        full = F.col("shard").isin([s for s, n in loads.items() if n >= quota])
-        order = Window.partitionBy(*GROUP).orderBy(full, F.desc("held"), F.xxhash64(*GROUP, "shard"))  # a row per shard
-        homes = held.withColumn("place", F.row_number().over(order)).where("place = 1")
-        asked = stored(parts.join(homes.select(*GROUP, F.col("shard").alias("target")), GROUP), "shard-moves")
+        held = parts.groupBy(*GROUP, "shard").agg(F.sum("rows").alias("held"))  # a row per group and shard
+        # A full shard is a home only to groups that have already gathered there.
+        held = held.withColumn("needed", F.ceil(F.sum("held").over(whole) / quota))
+        settled = 2 * F.col("needed") * F.col("held") >= F.sum("held").over(whole)
+        full = F.col("shard").isin([s for s, n in loads.items() if n >= quota]) & ~settled
+        order = whole.orderBy(full, F.desc("held"), F.xxhash64(*GROUP, "shard"))
+        ranked = held.withColumn("place", F.row_number().over(order)).where("place <= needed")
+        homes = ranked.groupBy(*GROUP).agg(F.sort_array(F.collect_list("shard")).alias("homes"))  # at most all shards
+        target = F.when(F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(
+            F.get("homes", F.pmod(F.xxhash64(F.lit(step), "part"), F.size("homes")).cast("int")))
+        asked = stored(parts.join(homes, GROUP).withColumn("target", target).drop("homes"), "shard-moves")
         flows = {(r.shard, r.target): r.n for r in  # at most shards x shards rows
                  asked.where("shard <> target").groupBy("shard", "target").agg(F.sum("rows").alias("n")).collect()}
         if not flows:
@@ -97,7 +88,7 @@ def numbered(df: DataFrame, order: list[str], into: str) -> DataFrame:
             .withColumn(into, F.col("sort_start") + F.col("sort_at")).drop("sort_part", "sort_start", "sort_at"))
 
 
-def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4, text: str = "text",
+def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 6, text: str = "text",
                     key: str = "doc_id") -> DataFrame:
     """Assign every row to one of ``shards`` shards whose row counts differ by
     at most one, keeping rows with equal texts together where that allows.
@@ -115,21 +106,13 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4, text: st
     spot = F.xxhash64(F.lit(17), "key")
     rows = stored(rows.withColumn("part", F.pmod(spot, F.lit(shards * PARTS)).cast("int")), "shard-rows")
     parts = rows.groupBy(*GROUP, "part").agg(F.count("*").alias("rows")).withColumn("shard", F.col("part") % shards)
-    sizes = parts.groupBy(*GROUP).agg(F.sum("rows").alias("group_rows")).where("group_rows > 1")
-    sizes = stored(sizes, "shard-groups")
+    sizes = stored(parts.groupBy(*GROUP).agg(F.sum("rows").alias("n")).where("n > 1").select(*GROUP), "shard-groups")
     total = rows.count()
-    large = F.col("group_rows") * (shards * PARTS) > total  # so there are at most shards x PARTS of them
     loads = dict.fromkeys(range(shards), 0)
-    homes = docs.sparkSession.createDataFrame(
-        _homes([tuple(r) for r in sizes.where(large).select(*GROUP, "group_rows").collect()], loads, -(-total // shards)),
-        "g1 long, g2 long, home int, from double, to double")
-    at = (F.col("part") + 0.5) / (shards * PARTS)
-    settled = parts.join(F.broadcast(homes), GROUP).where((at >= F.col("from")) & (at < F.col("to")))
-    linked = stored(parts.join(sizes.where(~large), GROUP, "left_semi"), "shard-parts")
+    linked = stored(parts.join(sizes, GROUP, "left_semi"), "shard-parts")
     for r in linked.groupBy("shard").agg(F.sum("rows").alias("n")).collect():
         loads[r.shard] += r.n
     moved = _propagate(linked, loads, SLACK * total / shards, rounds).select(*GROUP, "part", F.col("shard").alias("moved"))
-    moved = moved.unionByName(settled.select(*GROUP, "part", F.col("home").alias("moved")))
     # Within a shard: half of the single documents, the groups, the other half.
     single = F.when(F.col("part") < shards * PARTS // 2, 0).otherwise(2)
     chance = F.pmod(F.xxhash64(F.lit(19), "key"), F.lit(1 << 30)) / float(1 << 30)
