@@ -53,11 +53,12 @@ def approx_spend_quantiles(purchases: DataFrame, menu: DataFrame,
                     F.col("r.total_spend").cast(MONEY).alias("total_spend")))
 
 
-def baskets(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Distinct menu products of each (customer, day) basket, as a sorted
-    array; one row per basket.  ``collect_set`` combines map-side."""
-    return (priced_purchases(purchases, menu).where(F.col("order_date").isNotNull())
-            .groupBy("customer_id", "order_date")
+def baskets(purchases: DataFrame, menu: DataFrame,
+            basket: tuple[str, ...] = ("customer_id", "order_date")) -> DataFrame:
+    """Distinct menu products of each basket, as a sorted array; one row per
+    basket.  ``collect_set`` combines map-side."""
+    return (priced_purchases(purchases, menu).dropna(subset=list(basket))
+            .groupBy(*basket)
             .agg(F.array_sort(F.collect_set("product_id")).alias("items")))
 
 
@@ -117,9 +118,11 @@ def _sparse_pair_counter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 
 
 def co_purchase_pairs(purchases: DataFrame, menu: DataFrame, min_baskets: int = 2,
-                      dense_limit: int = 2048, block: int = 4096) -> DataFrame:
+                      dense_limit: int = 2048, block: int = 4096,
+                      basket: tuple[str, ...] = ("customer_id", "order_date")) -> DataFrame:
     """Pairs of products bought together in at least ``min_baskets``
-    baskets (a basket is one customer's priced purchases on one day).
+    baskets: the priced purchases that share the ``basket`` columns, none of
+    them null; by default those of one customer on one day.
 
     When the menu has at most ``dense_limit`` products (checked with a
     count), products get dense indices (a broadcast of that bounded list),
@@ -136,19 +139,18 @@ def co_purchase_pairs(purchases: DataFrame, menu: DataFrame, min_baskets: int =
         words = max(1, -(-len(ids) // 64))
         index = spark.createDataFrame([(int(pid), i) for i, pid in enumerate(ids)],
                                       "product_id bigint, _idx int")
-        dated = (purchases.select("customer_id", "order_date", "product_id")
-                 .where(F.col("order_date").isNotNull())
+        dated = (purchases.select(*basket, "product_id").dropna()
                  .join(F.broadcast(index), "product_id", "inner"))
         bit = F.expr("shiftleft(CAST(1 AS BIGINT), _idx % 64)")
         word = F.expr("_idx div 64")
         masks = [F.bit_or(F.when(word == k, bit).otherwise(F.lit(0).cast("bigint")))
                  .alias(f"_w{k}") for k in range(words)]
         size = sum((F.bit_count(F.col(f"_w{k}")) for k in range(words)), F.lit(0))
-        multi = (dated.groupBy("customer_id", "order_date").agg(*masks)
+        multi = (dated.groupBy(*basket).agg(*masks)
                  .where(size >= 2).select(*[f"_w{k}" for k in range(words)]))
         partial = multi.mapInPandas(_dense_pair_counter(ids, words, block), PAIR_SCHEMA)
     else:
-        multi = baskets(purchases, menu).where(F.size("items") >= 2).select("items")
+        multi = baskets(purchases, menu, basket).where(F.size("items") >= 2).select("items")
         partial = multi.mapInPandas(_sparse_pair_counter, PAIR_SCHEMA)
     return (partial.groupBy("product_a", "product_b")
             .agg(F.sum("baskets").alias("baskets"))
