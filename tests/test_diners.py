@@ -23,7 +23,8 @@ MENU = "product_id bigint, product_name string, price decimal(12,2)"
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, tables", [
     (diners.visit_streaks, LOYALTY_TABLES), (diners.member_churn_after_promo, LOYALTY_TABLES),
-    (diners.mistyped_member_purchases, LOYALTY_TABLES), (retail.retail_income_subtotals, SHOP_TABLES)])
+    (diners.mistyped_member_purchases, LOYALTY_TABLES), (diners.membership_spend_lift, LOYALTY_TABLES),
+    (retail.retail_income_subtotals, SHOP_TABLES)])
 def test_equals_sql(spark, name, job, tables):
     module = retail if tables is SHOP_TABLES else diners
     folder = f"{data_root()}/{name}"

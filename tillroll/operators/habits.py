@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.points import PointsRule
+from .loyalty import priced_purchases
 from .points import POINTS_TYPE, loyalty_points
 
 
@@ -62,3 +63,45 @@ def mistyped_member_purchases(purchases: DataFrame, menu: DataFrame, memberships
     return (typed.join(earned.withColumnRenamed("customer_id", "typed_id"), "typed_id", "left")
             .select("typed_id", "customer_id", "units",
                     F.coalesce("total_points", F.lit(0)).cast(POINTS_TYPE).alias("points")))
+
+
+def membership_spend_lift(purchases: DataFrame, menu: DataFrame, memberships: DataFrame, months: int = 3) -> DataFrame:
+    """How much more members' spend changes around their join month than that
+    of diners who never joined and bought as often before.
+
+    A change is the spend in the ``months`` after a join month less that in
+    those before it.  Join months whose surroundings the purchases don't cover
+    are left out, and so are members no one is comparable to.
+
+    Purchases are summed per diner and month first; other diners only enter as
+    averages per join month and number of earlier purchases.
+    """
+    month = F.trunc("order_date", "month")
+    monthly = (priced_purchases(purchases, menu).where(F.col("order_date").isNotNull())
+               .groupBy("customer_id", month.alias("month")).agg(F.sum("price").alias("spend"), F.count(F.lit(1)).alias("units")))
+    bounds = monthly.agg(F.add_months(F.min("month"), months).alias("first"), F.add_months(F.max("month"), -months).alias("last"))
+    judged = bounds.where("first <= last").select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("join_month"))
+    diners = monthly.select("customer_id").distinct().join(
+        memberships.select("customer_id", F.trunc("join_date", "month").alias("joined")), "customer_id", "left")
+
+    sides = F.explode(F.array(*(F.lit(k) for k in range(-months, months + 1) if k)))
+    around = monthly.select("*", sides.alias("_k")).select(
+        "customer_id", F.expr("add_months(month, -_k)").alias("join_month"),
+        F.when(F.col("_k") > 0, F.col("spend")).otherwise(-F.col("spend")).alias("change"),
+        F.when(F.col("_k") < 0, F.col("units")).otherwise(0).alias("before"))
+    active = (around.join(judged, "join_month").groupBy("customer_id", "join_month")
+              .agg(F.sum("change").cast("double").alias("change"), F.sum("before").alias("before")))
+    others = active.join(diners.where("joined is null").select("customer_id"), "customer_id", "left_semi")
+    counted = others.groupBy("join_month", "before").agg(F.sum("change").alias("change"), F.count(F.lit(1)).alias("n"))
+    # Those who bought nothing in any of the months changed by nothing.
+    everyone = diners.where("joined is null").agg(F.count(F.lit(1)).alias("everyone"))  # one row
+    idle = (judged.join(counted.groupBy("join_month").agg(F.sum("n").alias("n")), "join_month", "left").crossJoin(everyone)
+            .select("join_month", F.lit(0).cast("long"), F.lit(0.0), F.col("everyone") - F.coalesce("n", F.lit(0))))
+    counterparts = (counted.union(idle).groupBy("join_month", "before")
+                    .agg((F.sum("change") / F.nullif(F.sum("n"), F.lit(0))).alias("other")).where("other is not null"))
+    members = (diners.where("joined is not null").withColumnRenamed("joined", "join_month").join(judged, "join_month")
+               .join(active, ["customer_id", "join_month"], "left")
+               .select("join_month", F.coalesce("change", F.lit(0.0)).alias("change"), F.coalesce("before", F.lit(0)).alias("before")))
+    return (members.join(counterparts, ["join_month", "before"]).groupBy("join_month")
+            .agg(F.count(F.lit(1)).alias("members"), F.avg("change").alias("member_change"), F.avg("other").alias("other_change"))
+            .withColumn("lift", F.col("member_change") - F.col("other_change")))

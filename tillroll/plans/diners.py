@@ -58,6 +58,34 @@ WHERE p.customer_id NOT IN (SELECT customer_id FROM memberships)
 """
 
 
+def membership_spend_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more members spend after joining than comparable diners who never did."""
+    return habits.membership_spend_lift(*read_tables(spark, folder, "purchases", "menu", "memberships"))
+
+
+MEMBERSHIP_SPEND_LIFT_SQL = """
+WITH priced AS (
+  SELECT customer_id, price, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM purchases JOIN menu USING (product_id) WHERE order_date IS NOT NULL),
+months AS (
+  SELECT CAST(unnest(generate_series(MIN(month) + INTERVAL 3 MONTH, MAX(month) - INTERVAL 3 MONTH, INTERVAL 1 MONTH)) AS DATE) AS join_month
+  FROM priced),
+diners AS (
+  SELECT customer_id, CAST(date_trunc('month', join_date) AS DATE) AS joined
+  FROM (SELECT DISTINCT customer_id FROM priced) LEFT JOIN memberships USING (customer_id)),
+changes AS (
+  SELECT d.customer_id, d.joined, m.join_month,
+         COALESCE(SUM(CASE WHEN p.month > m.join_month THEN price WHEN p.month < m.join_month THEN -price END), 0) AS change,
+         COUNT(CASE WHEN p.month < m.join_month THEN 1 END) AS before
+  FROM diners d CROSS JOIN months m LEFT JOIN priced p ON p.customer_id = d.customer_id
+   AND p.month BETWEEN m.join_month - INTERVAL 3 MONTH AND m.join_month + INTERVAL 3 MONTH
+  GROUP BY ALL),
+others AS (SELECT join_month, before, AVG(change) AS other FROM changes WHERE joined IS NULL GROUP BY ALL)
+SELECT join_month, COUNT(*) AS members, AVG(change) AS member_change, AVG(other) AS other_change, AVG(change) - AVG(other) AS lift
+FROM changes JOIN others USING (join_month, before) WHERE joined = join_month GROUP BY join_month
+"""
+
+
 def frequent_dish_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of three or more dishes that a fifth of all diners bought."""
     return patterns.frequent_dish_sets(*read_tables(spark, folder, "purchases", "menu"))
