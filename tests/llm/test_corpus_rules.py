@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm.language_id import fit_language_model, identify_language, is_held_out
 from tillroll.llm.pages import align, blocks, expression, extract_main_text, stream
@@ -87,9 +88,61 @@ def test_quality_counts_and_verdicts(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
-def test_jensen_shannon_distance(spark):
-    from pyspark.sql import functions as F
+def natural_texts(rows, min_words=80, per_language=20):
+    """Verdicts on (text, lang) rows in plain Python, base rules left out."""
+    classes = [str.isupper, str.isdigit, lambda c: c.isascii() and not c.isalnum() and c > " ", lambda c: "\x80" <= c <= "\u024f", lambda c: c > "\u024f"]
+    split = [(text.split(), text, lang) for text, lang in rows]
+    held = {}
+    for words, _, lang in split:
+        if lang:
+            held.setdefault(lang, Counter()).update(set(words))
+    bins = sorted({w for c in held.values() for w, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:per_language]})
+
+    def counts(words, text):
+        letters = [sum(c.isascii() and is_one(c) if i < 3 else is_one(c) for c in text) for i, is_one in enumerate(classes)]
+        letters.append(sum(c.isspace() for c in text))
+        known = Counter(words)
+        common = [known[w] for w in bins]
+        return [letters + [len(text) - sum(letters)], common + [len(words) - sum(common)]]
+
+    def shares(values):
+        return [v / max(1, sum(values)) for v in values]
+
+    def distance(p, q):
+        return math.sqrt(max(0, sum(a * math.log2(2 * a / (a + b)) / 2 for x, y in ((p, q), (q, p)) for a, b in zip(x, y) if a)))
+    references = []
+    for lang in held:
+        long = [counts(words, text) for words, text, x in split if x == lang and len(words) >= min_words]
+        if long:
+            references.append([shares([sum(v) for v in zip(*(c[i] for c in long))]) for i in (0, 1)])
+    found = []
+    for words, text, _ in split:
+        near = [min(distance(shares(c), r[i]) for r in references) for i, c in enumerate(counts(words, text))]
+        found.append((near, near[0] <= 0.24 and (len(words) < min_words or near[1] <= 0.318)))
+    return found
+
+
+def test_quality_references_come_from_the_labelled_texts(spark):
+    rng = random.Random(8)
+    # Two made-up languages with frequent words of their own, and junk labelled as one of them.
+    frequent = {"qa": ["zo", "ki", "ŧa", "Um", "ne"], "qb": ["ло", "ми", "ра", "то"]}
+    letters = {"qa": "aeioklmn", "qb": "абвгдеик"}
+
+    def prose(lang, n):
+        return " ".join(rng.choice(frequent[lang]) if rng.random() < 0.5 else "".join(rng.choices(letters[lang], k=7)) for _ in range(n))
+    rows = [(prose(lang, rng.choice([30, 90, 200, 300])), lang if rng.random() < 0.8 else None) for lang in frequent for _ in range(40)]
+    rows += [(" ".join("".join(rng.choices("0123456789#%", k=6)) for _ in range(n)), "qa") for n in (40, 120)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in judge_quality(docs).collect()}
+    for i, (near, natural) in enumerate(natural_texts(rows)):
+        assert (got[i].character_distance, got[i].common_distance) == pytest.approx(tuple(near), abs=1e-6)
+        assert got[i].kept == natural == (i < 80)
+    # A language with too few labelled texts for a reference of its own is not held against others.
+    rare = docs.withColumn("lang", F.when(F.col("doc_id") == 81, "qc").otherwise(F.col("lang")))
+    assert {r.doc_id for r in judge_quality(rare, min_share=0.05).where("not kept").collect()} == {80}
+
 
+def test_jensen_shannon_distance(spark):
     p, q = [0.5, 0.5, 0.0], [0.1, 0.0, 0.9]
     mean = [(a + b) / 2 for a, b in zip(p, q)]
     want = math.sqrt(sum(a * math.log2(a / m) / 2 for x in (p, q) for a, m in zip(x, mean) if a))

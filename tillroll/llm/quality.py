@@ -3,21 +3,13 @@ words are distributed from those of natural language."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from .common import let, stored
 
 BLANKS = "\\x20\\x09-\\x0D"
 WINDOW = 8
 
-# Frequent words of the languages that serve as references.
-COMMON_WORDS = {
-    "en": "the of and to in is that for it as was with be by on are or from at this",
-    "fr": "de la le et les des en un une du que qui dans par pour sur au est il plus",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "es": "de la que el en y a los se del las un por con una su para es al lo",
-}
-WORD_BINS = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
 # Counted character classes; the bin for the rest holds a to z.
 CHARACTER_BINS = {
     "upper": "[A-Z]", "digit": "[0-9]", "sign": "[\\x21-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]",
@@ -51,11 +43,27 @@ def repeated_words(words: Column) -> Column:
         F.size(F.array_distinct(found)) == F.size(found), F.lit(0).cast("long")).otherwise(covered(found))))
 
 
-def text_counts(text: Column) -> Column:
-    """All counts of one text, as a struct."""
+def common_languages(docs: DataFrame, lang: str, min_share: float) -> list[str]:
+    """Languages with at least ``min_share`` of the labelled documents."""
+    labelled = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"))
+    least = min_share * labelled.count()
+    return sorted(r.lang for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") >= least).collect())
+
+
+def common_words(docs: DataFrame, text: str, lang: str, languages: list[str], per_language: int) -> list[str]:
+    """The ``per_language`` words that most documents of each language hold."""
+    words = docs.where(F.col(lang).isin(languages)).select(
+        F.col(lang).alias("lang"), F.explode(F.array_distinct(words_of(F.col(text)))).alias("word"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")  # cut to the first rows before the shuffle
+    ranked = words.groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn("place", F.row_number().over(order))
+    return sorted({r.word for r in ranked.where(F.col("place") <= per_language).collect()})
+
+
+def text_counts(text: Column, word_bins: list[str]) -> Column:
+    """All counts of one text, as a struct; ``common`` holds those of ``word_bins``."""
     def counts(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(f"[^{BLANKS}]"))
-        common = F.concat(F.lit(" "), F.array_join(F.filter(words, lambda w: w.isin(WORD_BINS)), "  "), F.lit(" "))
+        common = F.concat(F.lit(" "), F.array_join(F.filter(words, lambda w: w.isin(word_bins)), "  "), F.lit(" "))
         in_words = F.length(F.array_join(words, ""))
         letters = [F.regexp_count(text, F.lit(p)) if p else F.length(text) - in_words for p in CHARACTER_BINS.values()]
         return F.struct(
@@ -67,7 +75,7 @@ def text_counts(text: Column) -> Column:
             F.array(*letters).alias("characters"),
             let(common, lambda s: F.array(*(
                 ((F.length(s) - F.length(F.replace(s, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("int")
-                for w in WORD_BINS))).alias("common"))
+                for w in word_bins)).cast("array<int>")).alias("common"))
     return let(words_of(text), counts)
 
 
@@ -87,36 +95,44 @@ def jensen_shannon(shares_: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2))
 
 
-def language_references(counts: DataFrame, lang: str, min_words: int) -> list[tuple[list[float], list[float]]]:
-    """Character and common-word distributions of each reference language, over
-    all its documents; one row per language comes to the driver."""
+def language_references(counts: DataFrame, languages: list[str], n_words: int, min_words: int) -> list[tuple[list[float], list[float]]]:
+    """Character and common-word distributions of each language, over all its
+    documents; one row per language comes to the driver."""
     sums = [F.sum(F.get(F.col(c), F.lit(i))).alias(f"{c}{i}")
-            for c, bins in (("characters", CHARACTER_BINS), ("common", WORD_BINS)) for i in range(len(bins))]
-    rows = (counts.where(F.col(lang).isin(list(COMMON_WORDS)) & (F.col("n_words") >= min_words))
-            .groupBy(lang).agg(F.sum("n_chars").alias("chars"), F.sum("n_words").alias("words"), *sums).collect())
+            for c, bins in (("characters", len(CHARACTER_BINS)), ("common", n_words)) for i in range(bins)]
+    rows = (counts.where(F.col("lang").isin(languages) & (F.col("n_words") >= min_words))
+            .groupBy("lang").agg(F.sum("n_chars").alias("chars"), F.sum("n_words").alias("words"), *sums).collect())
     def filled(values, total):
         return [v / total for v in values] + [1 - sum(values) / total]
     return [(filled([r[f"characters{i}"] for i in range(len(CHARACTER_BINS))], r.chars),
-             filled([r[f"common{i}"] for i in range(len(WORD_BINS))], r.words)) for r in rows]
+             filled([r[f"common{i}"] for i in range(n_words)], r.words)) for r in rows]
 
 
 def judge_quality(docs: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang",
-                  min_words: int = 80, max_characters: float = 0.24, max_common: float = 0.318) -> DataFrame:
+                  min_words: int = 80, max_characters: float = 0.24, max_common: float = 0.318,
+                  words_per_language: int = 20, min_share: float = 0.001) -> DataFrame:
     """One row per document with its counts and verdict.
 
     ``base_failed``: fewer than 20 words, or more than 30 % of the words in
     repeated windows.  Other texts are kept if, against the nearest reference
     language, the Jensen-Shannon distances of character classes and common
     words are within the limits.  Texts under ``min_words`` words are too short
-    for the distance of common words and need only pass the other; where no
-    document of that length has a reference language, both distances are 0.
-    Null texts count as empty; null keys and repeated rows are judged like any
-    other; other columns of ``docs`` are ignored.
+    for the distance of common words and need only pass the other.
+
+    The references come from the documents labelled in column ``lang``: every
+    language with at least ``min_share`` of them gives its distributions and the
+    ``words_per_language`` words that most of its documents hold.  Texts
+    labelled with a rarer language have nothing to be compared with and pass;
+    without any reference, both distances are 0.  Null texts count as empty; null
+    keys and repeated rows are judged like any other; other columns of ``docs``
+    are ignored.
     """
+    languages = common_languages(docs, lang, min_share)
+    word_bins = common_words(docs, text, lang, languages, words_per_language)
     value = F.coalesce(F.col(text), F.lit(""))
-    counted = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), text_counts(value).alias("c"))
+    counted = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), text_counts(value, word_bins).alias("c"))
     counted = stored(counted.select("key", "lang", "c.*"), "quality-counts")
-    references = language_references(counted, "lang", min_words)
+    references = language_references(counted, languages, len(word_bins), min_words)
     characters = shares(F.col("characters"), F.col("n_chars"))
     common = shares(F.col("common"), F.col("n_words"))
     none = F.lit(0.0)
@@ -126,7 +142,8 @@ def judge_quality(docs: DataFrame, text: str = "text", key: str = "doc_id", lang
            if references else none]
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = counted.withColumns({"base_failed": base, "character_distance": far[0], "common_distance": far[1]})
-    natural = (F.col("character_distance") <= max_characters) & (
+    rare = F.coalesce(~F.col("lang").isin(languages), F.lit(False))
+    natural = rare | (F.col("character_distance") <= max_characters) & (
         (F.col("n_words") < min_words) | (F.col("common_distance") <= max_common))
     return judged.select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", (~F.col("base_failed") & natural).alias("kept"),
