@@ -14,7 +14,7 @@ from tillroll.operators import loyalty
 from tillroll.sources.feeds import SHOP_FEEDS, judge_lines, spec_for, typed_rows
 from tillroll.streaming import aggregates as agg
 from tillroll.streaming import loads
-from tillroll.streaming.common import file_stream, read_batches
+from tillroll.streaming.common import add_changes, current_values, file_stream, read_batches, write_batch
 from tillroll.tables import read_table, table_path
 
 from .compare import rows_of
@@ -69,16 +69,16 @@ def test_running_aggregates_equal_batch(spark, sf01, scratch_dir):
         _deliver(inbox, "purchases", src, 4, first, last, "customer_id")
         for name, (build, keys) in jobs.items():
             stream = file_stream(spark, inbox, schema, max_files_per_trigger=1)
-            agg.write_changes_now(spark, build(stream), f"{root}/{name}",
+            agg.write_changes_now(spark, build(stream), keys, f"{root}/{name}",
                                   f"{root}/_ck_{name}", 4)
     purchases = spark.read.parquet(src)
-    assert rows_of(agg.current_values(spark, f"{root}/spend", ["customer_id"])) == \
+    assert rows_of(current_values(spark, f"{root}/spend", ["customer_id"])) == \
         rows_of(loyalty.customer_spend(purchases, menu))
     daily = (purchases.where("order_date IS NOT NULL AND product_id IS NOT NULL")
              .groupBy("order_date", "product_id").agg(F.count(F.lit(1)).alias("units")))
-    assert rows_of(agg.current_values(spark, f"{root}/daily", ["order_date", "product_id"])) \
+    assert rows_of(current_values(spark, f"{root}/daily", ["order_date", "product_id"])) \
         == rows_of(daily)
-    assert rows_of(agg.current_values(spark, f"{root}/first", ["customer_id"])) == \
+    assert rows_of(current_values(spark, f"{root}/first", ["customer_id"])) == \
         rows_of(loyalty.first_member_purchase(purchases, menu, members))
 
 
@@ -88,12 +88,12 @@ def test_order_status_counts_and_hours(spark, sf01, scratch_dir):
     inbox, root = f"{scratch_dir}/inbox", f"{scratch_dir}/out"
     _deliver(inbox, "retail_orders", src, 3, 0, 3, "order_id")
     agg.write_changes_now(spark, agg.order_status_counts_stream(
-        file_stream(spark, inbox, schema, max_files_per_trigger=1)),
+        file_stream(spark, inbox, schema, max_files_per_trigger=1)), ["order_status"],
         f"{root}/status", f"{root}/_ck_status", 4)
     expected = (spark.read.parquet(src).groupBy("order_status")
                 .agg(F.count(F.lit(1)).alias("orders"),
                      F.max("order_date").alias("last_order_date")))
-    assert rows_of(agg.current_values(spark, f"{root}/status", ["order_status"])) == \
+    assert rows_of(current_values(spark, f"{root}/status", ["order_status"])) == \
         rows_of(expected)
 
 
@@ -127,11 +127,42 @@ def test_hourly_arrivals_drop_only_late_lines(spark, scratch_dir):
     assert Counter(h for h, _ in got)[10] == 1
 
 
+def test_changelogs_are_merged(spark, scratch_dir):
+    schema = "k string, v long"
+    log, want = f"{scratch_dir}/log", {}
+    for batch in range(8):
+        rows = [(k, 10 - batch) for i, k in enumerate(["a", None, "b", "c"]) if batch % (i + 1) == 0]
+        want.update(rows)
+        frame = spark.createDataFrame(rows, schema)
+        add_changes(frame, log, batch, ["k"], merge_every=3)
+        if batch in (3, 4):  # a batch repeated after a stop replaces itself
+            add_changes(frame, log, batch, ["k"], merge_every=3)
+        assert dict(current_values(spark, log, ["k"], frame.schema).collect()) == want
+    read = current_values(spark, log, ["k"]).inputFiles()
+    assert {f.split("/log/")[1].rsplit("/", 1)[0] for f in read} == {
+        "current/batch_id=2", "part=2/batch_id=6", "part=2/batch_id=7"}
+    # A merged table without its mark, as a stop leaves it, isn't read.
+    write_batch(spark.createDataFrame([("a", -1)], schema), f"{log}/current", 3)
+    assert dict(current_values(spark, log, ["k"]).collect()) == want
+
+
+def test_merging_while_streaming_keeps_the_answer(spark, sf01, scratch_dir):
+    src = table_path(sf01, "feed_lines")
+    table = spark.read.parquet(src)
+    inbox, root = f"{scratch_dir}/inbox", f"{scratch_dir}/out"
+    for first, last in ((0, 3), (3, 5)):
+        _deliver(inbox, "feed_lines", src, 5, first, last, "line_id")
+        loads.dedup_feed_stream_now(spark, file_stream(spark, inbox, table.schema, max_files_per_trigger=1),
+                                    f"{root}/dedup", f"{root}/_ck", 4, merge_every=2)
+    firsts = table.groupBy("feed", "line").agg(F.min("line_id").alias("id")).select("id", "feed", "line")
+    assert rows_of(loads.passed_lines(spark, f"{root}/dedup")) == rows_of(firsts)
+
+
 def test_outputs_read_empty_before_any_batch(spark, scratch_dir):
     from pyspark.sql.types import StructType
 
     from tillroll.streaming.common import read_or_empty
     schema = StructType.fromDDL("customer_id string, total_spend decimal(22,2)")
-    assert agg.current_values(spark, f"{scratch_dir}/none", ["customer_id"], schema).count() == 0
+    assert current_values(spark, f"{scratch_dir}/none", ["customer_id"], schema).count() == 0
     assert read_or_empty(spark, f"{scratch_dir}/none", schema).columns == \
         ["customer_id", "total_spend"]

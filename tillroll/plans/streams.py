@@ -17,7 +17,7 @@ from ..session import job_folder
 from ..sources.feeds import SHOP_FEEDS, FeedSpec, spec_for
 from ..streaming import aggregates as agg
 from ..streaming import loads
-from ..streaming.common import read_batches, read_or_empty, source_key, table_stream
+from ..streaming.common import current_values, read_batches, read_or_empty, source_key, table_stream
 from ..tables import read_table
 
 # Lateness allowed before an hour of arrivals is closed.
@@ -26,7 +26,7 @@ ARRIVAL_LATENESS = "2 hours"
 # Part of every job's checkpoint folder name: raise it when a job's query
 # changes, so the new query starts fresh instead of resuming a checkpoint
 # whose state it cannot read.
-QUERY_VERSION = 3
+QUERY_VERSION = 4
 
 
 def _root(spark: SparkSession, job: str, folder: str) -> str:
@@ -83,9 +83,9 @@ def streaming_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def _changes(spark: SparkSession, job: str, folder: str, aggregate: DataFrame,
              keys: list[str]) -> DataFrame:
     root = _root(spark, job, folder)
-    agg.write_changes_now(spark, aggregate, f"{root}/changes", f"{root}/_checkpoint",
+    agg.write_changes_now(spark, aggregate, keys, f"{root}/changes", f"{root}/_checkpoint",
                           _partitions(spark))
-    return agg.current_values(spark, f"{root}/changes", keys, aggregate.schema)
+    return current_values(spark, f"{root}/changes", keys, aggregate.schema)
 
 
 def streaming_customer_spend(spark: SparkSession, folder: str) -> DataFrame:

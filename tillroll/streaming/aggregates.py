@@ -1,9 +1,9 @@
 """Live aggregates over streams of purchases, orders and feed lines.
 
 Running aggregates use update mode: each micro-batch emits only the groups
-it changed, and :func:`write_changes` appends them to a changelog folder
-(one ``batch_id=<n>`` folder per batch).  The current answer is the latest
-changelog row per key (:func:`tillroll.streaming.common.latest_per_key`).
+it changed, and :func:`start_changes` adds them to a changelog, which is
+merged from time to time.  The current answer is the latest changelog row per
+key (:func:`tillroll.streaming.common.current_values`).
 Spark's state store holds the running values and the checkpoint makes
 restarts continue them without double counting.
 
@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import (latest_per_key, read_batches, run_available, start_foreach_batch,
-                     state_partitions, write_batch)
+from .common import (MERGE_EVERY, add_changes, run_available, start_foreach_batch,
+                     state_partitions)
 
 
 def customer_spend_stream(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -72,14 +72,14 @@ def hourly_arrivals_stream(feed_lines: DataFrame, lateness: str = "2 hours") ->
                     F.col("hour.end").cast("timestamp_ntz").alias("hour_end"), "lines"))
 
 
-def start_changes(spark: SparkSession, aggregate: DataFrame, changelog: str,
+def start_changes(spark: SparkSession, aggregate: DataFrame, keys: list[str], changelog: str,
                   checkpoint: str, partitions: int | None = None,
-                  processing_time: str | None = None):
-    """Start an update-mode aggregate that appends each batch's changed
-    groups to ``changelog``.  With ``processing_time`` (e.g. ``"1 minute"``)
+                  processing_time: str | None = None, merge_every: int = MERGE_EVERY):
+    """Start an update-mode aggregate, grouped by ``keys``, that adds each
+    batch's changed groups to ``changelog``.  With ``processing_time`` (e.g. ``"1 minute"``)
     it keeps running; otherwise it stops once what has arrived is done."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changelog, batch_id)
+        add_changes(batch, changelog, batch_id, keys, merge_every)
 
     with state_partitions(spark, partitions):
         return start_foreach_batch(aggregate, write, checkpoint, output_mode="update",
@@ -87,18 +87,12 @@ def start_changes(spark: SparkSession, aggregate: DataFrame, changelog: str,
                                    processing_time=processing_time)
 
 
-def write_changes_now(spark: SparkSession, aggregate: DataFrame, changelog: str,
-                      checkpoint: str, partitions: int | None = None) -> None:
-    """Run an update-mode aggregate over what has arrived, appending each
-    batch's changed groups to ``changelog``."""
-    run_available(start_changes(spark, aggregate, changelog, checkpoint, partitions))
-
-
-def current_values(spark: SparkSession, changelog: str, keys: list[str],
-                   schema=None) -> DataFrame:
-    """The current table behind a changelog written by
-    :func:`write_changes_now`."""
-    return latest_per_key(read_batches(spark, changelog, schema), keys)
+def write_changes_now(spark: SparkSession, aggregate: DataFrame, keys: list[str], changelog: str,
+                      checkpoint: str, partitions: int | None = None,
+                      merge_every: int = MERGE_EVERY) -> None:
+    """Run :func:`start_changes` over what has arrived, then return."""
+    run_available(start_changes(spark, aggregate, keys, changelog, checkpoint, partitions,
+                                merge_every=merge_every))
 
 
 def start_windows(spark: SparkSession, aggregate: DataFrame, output: str, checkpoint: str,

@@ -14,6 +14,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
+# Files that one micro-batch takes at most, so that a backlog is worked off in
+# steps of a bounded size.
+FILES_PER_BATCH = 1000
+
+# Batches of a changelog after which the current value of every key is stored.
+MERGE_EVERY = 100
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,12 +34,14 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str,
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the table stored as ``<folder>/<name>.parquet``, one file or a
     folder of part files."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     # Written as a pattern, the path may name a file as well as a folder.
-    return file_stream(spark, f"{path[:-1]}[t]", spark.read.parquet(path).schema)
+    return file_stream(spark, f"{path[:-1]}[t]", spark.read.parquet(path).schema,
+                       max_files_per_trigger=max_files_per_trigger)
 
 
 def source_key(*parts: str) -> str:
@@ -91,6 +100,45 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values]))
 
 
+def add_changes(batch: DataFrame, changelog: str, batch_id: int, keys: list[str],
+                merge_every: int = MERGE_EVERY) -> None:
+    """Add the groups that one micro-batch changed to a changelog.
+
+    Batches lie in parts of ``merge_every``.  Before the first batch of a part,
+    the current value of every key is stored from the part before, so readers
+    need that table and one part however long the stream has run.  A mark
+    written afterwards puts the table in force; a stop in between leaves
+    readers with the part before, and the repeated batch writes both again.
+    Older parts are never read again and can be deleted.
+    """
+    part = batch_id // merge_every
+    if part and batch_id % merge_every == 0:
+        spark = batch.sparkSession
+        write_batch(_current(spark, changelog, keys, part - 1, batch.schema),
+                    f"{changelog}/current", part)
+        write_batch(spark.range(1), f"{changelog}/marks", part)
+    write_batch(batch, f"{changelog}/part={part}", batch_id)
+
+
+def current_values(spark: SparkSession, changelog: str, keys: list[str],
+                   schema: StructType | None = None) -> DataFrame:
+    """The latest value of every key in a changelog written by
+    :func:`add_changes`; with ``schema``, empty before the first batch."""
+    marks = read_batches(spark, f"{changelog}/marks", StructType([StructField("id", LongType())]))
+    part = marks.agg(F.max(BATCH_COLUMN)).first()[0] or 0
+    return _current(spark, changelog, keys, part, schema)
+
+
+def _current(spark: SparkSession, changelog: str, keys: list[str], part: int,
+             schema: StructType | None) -> DataFrame:
+    changes = read_batches(spark, f"{changelog}/part={part}", schema)
+    if part:
+        before = spark.read.schema(changes.drop(BATCH_COLUMN).schema).parquet(
+            f"{changelog}/current/{BATCH_COLUMN}={part}")
+        changes = changes.unionByName(before.withColumn(BATCH_COLUMN, F.lit(-1).cast("long")))
+    return latest_per_key(changes, keys)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     """Start stateful queries with ``n`` state partitions.  The number is

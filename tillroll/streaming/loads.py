@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.feeds import FeedSpec, judge_lines, rejected_lines, typed_rows
-from .common import (read_batches, run_available, start_foreach_batch, state_partitions,
+from .aggregates import write_changes_now
+from .common import (MERGE_EVERY, current_values, run_available, start_foreach_batch,
                      write_batch)
 
 QUARANTINE = "quarantine"
@@ -65,21 +66,16 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 def dedup_feed_stream_now(spark: SparkSession, stream: DataFrame, changelog: str,
-                          checkpoint: str, partitions: int | None = None) -> None:
-    """Run :func:`first_deliveries` over what has arrived, appending each
+                          checkpoint: str, partitions: int | None = None,
+                          merge_every: int = MERGE_EVERY) -> None:
+    """Run :func:`first_deliveries` over what has arrived, adding each
     batch's touched keys to ``changelog``; :func:`passed_lines` reads the
     lines that passed."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changelog, batch_id)
-
-    with state_partitions(spark, partitions):
-        query = start_foreach_batch(first_deliveries(stream), write, checkpoint,
-                                    output_mode="update")
-    run_available(query)
+    write_changes_now(spark, first_deliveries(stream), ["feed", "line"], changelog, checkpoint,
+                      partitions, merge_every)
 
 
 def passed_lines(spark: SparkSession, changelog: str, schema=None) -> DataFrame:
     """Lines that passed de-duplication: the first delivery of each text."""
-    return (read_batches(spark, changelog, schema).groupBy("feed", "line")
-            .agg(F.min("line_id").alias("line_id"))
-            .select("line_id", "feed", "line"))
+    return current_values(spark, changelog, ["feed", "line"], schema).select(
+        "line_id", "feed", "line")
