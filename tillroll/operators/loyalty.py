@@ -187,10 +187,15 @@ def top_product_by_name(purchases: DataFrame, menu: DataFrame, n: int | None = 1
 
 def top_product_members(purchases: DataFrame, menu: DataFrame,
                         memberships: DataFrame, n: int | None = 1) -> DataFrame:
-    """The ``n`` most purchased menu items among members' purchases."""
-    members_rows = purchases.join(memberships.select("customer_id"), "customer_id",
-                                  "left_semi")
-    return top_product(members_rows, menu, n)
+    """The ``n`` most purchased menu items among members' purchases.
+
+    Purchases are counted per customer and product before memberships are
+    looked up, so a heavy buyer is a few rows by then.
+    """
+    counts = (customer_product_counts(purchases, menu)
+              .join(memberships.select("customer_id"), "customer_id", "left_semi")
+              .groupBy("product_id", "product_name").agg(F.sum("purchases").alias("purchases")))
+    return _top(counts, n, "product_id")
 
 
 def top_product_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
