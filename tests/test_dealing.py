@@ -25,6 +25,7 @@ def tables(spark, monkeypatch):
 
 JOBS = {
     "dish_recommendations": lambda p, m, s: models.dish_recommendations(p, m),
+    "membership_propensity": lambda p, m, s: models._features(p, m, models.as_of_day(p)),
 }
 
 
