@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.points import PointsRule
+from .dealing import in_shares, tasks_for
 from .loyalty import priced_purchases
 from .points import POINTS_TYPE, loyalty_points
 
@@ -16,7 +17,9 @@ def visit_streaks(purchases: DataFrame) -> DataFrame:
     Purchases are reduced to days before the window, so that a customer is at
     most one row per calendar day there.
     """
-    days = purchases.where(F.col("order_date").isNotNull()).select("customer_id", "order_date").distinct()
+    tasks = tasks_for(purchases)
+    dated = purchases.where(F.col("order_date").isNotNull()).select("customer_id", "order_date")
+    days = in_shares(dated, tasks, "order_date").distinct().repartition(tasks, "customer_id")
     # Consecutive days keep the same distance to their number.
     number = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date"))
     return (days.withColumn("_start", F.date_sub("order_date", number))
