@@ -27,6 +27,7 @@ JOBS = {
     "visit_streaks": lambda p, m, s: habits.visit_streaks(p),
     "dish_recommendations": lambda p, m, s: models.dish_recommendations(p, m),
     "membership_propensity": lambda p, m, s: models._features(p, m, models.as_of_day(p)),
+    "membership_spend_lift": habits.membership_spend_lift,
 }
 
 

@@ -80,8 +80,10 @@ def membership_spend_lift(purchases: DataFrame, menu: DataFrame, memberships: Da
     averages per join month and number of earlier purchases.
     """
     month = F.trunc("order_date", "month")
-    monthly = (priced_purchases(purchases, menu).where(F.col("order_date").isNotNull())
-               .groupBy("customer_id", month.alias("month")).agg(F.sum("price").alias("spend"), F.count(F.lit(1)).alias("units")))
+    tasks = tasks_for(purchases)
+    priced = priced_purchases(purchases, menu).where(F.col("order_date").isNotNull()).select("customer_id", month.alias("month"), "price")
+    monthly = (in_shares(priced, tasks, "month").groupBy("customer_id", "_share", "month")
+               .agg(F.sum("price").alias("spend"), F.count(F.lit(1)).alias("units")).drop("_share").repartition(tasks, "customer_id"))
     bounds = monthly.agg(F.add_months(F.min("month"), months).alias("first"), F.add_months(F.max("month"), -months).alias("last"))
     judged = bounds.where("first <= last").select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("join_month"))
     diners = monthly.select("customer_id").distinct().join(
