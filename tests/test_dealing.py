@@ -28,6 +28,7 @@ JOBS = {
     "dish_recommendations": lambda p, m, s: models.dish_recommendations(p, m),
     "membership_propensity": lambda p, m, s: models._features(p, m, models.as_of_day(p)),
     "membership_spend_lift": habits.membership_spend_lift,
+    "visit_days": lambda p, m, s: loyalty.visit_days(p),
 }
 
 

@@ -14,17 +14,20 @@ Conventions shared by every operator here:
 Plans: ``menu`` is a fixed-size price list that the planner broadcasts by
 its measured size; ``memberships`` grows with the data and is joined by
 whatever strategy the planner picks from runtime sizes.  Purchases are
-counted per (customer, day, dish) before that join and combined map-side,
-so the catering account that holds a large share of all rows is reduced
-before any shuffle.  Windows only ever run over rows already aggregated per
+dealt out to tasks of bounded size and counted per (customer, day, dish)
+before that join.  The catering account that holds a large share of all rows
+is dealt out in several shares (:mod:`.dealing`).  Windows only ever run over rows already aggregated per
 (customer, day, dish).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .dealing import in_shares, tasks_for
 from .ranking import first_ranked, tied_rows
 
 PURCHASE_COLUMNS = ("customer_id", "order_date", "product_id")
@@ -94,8 +97,11 @@ def customer_spend_members(purchases: DataFrame, menu: DataFrame,
 
 def visit_days(purchases: DataFrame) -> DataFrame:
     """Distinct non-NULL purchase dates of every customer (0 if none)."""
-    return (purchases.groupBy("customer_id")
-            .agg(F.countDistinct("order_date").alias("visit_days")))
+    tasks = tasks_for(purchases)
+    return (in_shares(purchases.select("customer_id", "order_date"), tasks, "order_date")
+            .groupBy("customer_id", "_share").agg(F.countDistinct("order_date").alias("visit_days"))
+            .repartition(tasks, "customer_id")
+            .groupBy("customer_id").agg(F.sum("visit_days").alias("visit_days")))
 
 
 def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
