@@ -29,6 +29,7 @@ JOBS = {
     "membership_propensity": lambda p, m, s: models._features(p, m, models.as_of_day(p)),
     "membership_spend_lift": habits.membership_spend_lift,
     "visit_days": lambda p, m, s: loyalty.visit_days(p),
+    "customer_scorecard": lambda p, m, s: analytics.customer_scorecard(p, m, s, HOUSE_RULE),
 }
 
 

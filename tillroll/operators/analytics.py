@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.points import POINTS_TYPE, PointsRule, points
-from .loyalty import customer_spend, favorite_product_one, priced_purchases
+from .dealing import in_shares, tasks_for
+from .loyalty import customer_spend, favorite_product_one, priced_purchases, product_counts
 
 MONEY = "decimal(22,2)"
 
@@ -162,19 +163,24 @@ def customer_scorecard(purchases: DataFrame, menu: DataFrame, memberships: DataF
     """One profile row per customer: purchases, visit days, first date,
     spend, points, favourite product and membership.
 
-    The per-customer aggregates come out hash-partitioned by customer, so
-    the joins that assemble the row reuse that partitioning.
+    Days are counted apart from dishes, whose prices and points are looked up
+    once per customer and dish; both meet in one row per customer.
     """
+    tasks = tasks_for(purchases)
+    days = (in_shares(purchases.select("customer_id", "order_date"), tasks, "order_date")
+            .groupBy("customer_id", "_share", "order_date").agg(F.count(F.lit(1)).alias("units")))
+    paid = (product_counts(purchases, menu, tasks).join(menu.select("product_id", "price"), "product_id")
+            .groupBy("customer_id", "_share")
+            .agg(F.sum(F.col("price") * F.col("purchases")).alias("spend"),
+                 F.sum(points(rule) * F.col("purchases")).alias("points")))
     zero = F.lit(0)
-    base = (purchases.select("customer_id", "order_date", "product_id")
-            .join(menu.select("product_id", "product_name", "price"), "product_id", "left")
+    base = (days.unionByName(paid, allowMissingColumns=True).repartition(tasks, "customer_id")
             .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("purchases"),
-                 F.countDistinct("order_date").alias("visit_days"),
+            .agg(F.sum("units").alias("purchases"),
+                 F.count("order_date").alias("visit_days"),
                  F.min("order_date").alias("first_date"),
-                 F.coalesce(F.sum("price"), zero.cast(MONEY)).cast(MONEY).alias("total_spend"),
-                 F.coalesce(F.sum(points(rule)), zero.cast(POINTS_TYPE)).cast(POINTS_TYPE)
-                 .alias("total_points")))
+                 F.coalesce(F.sum("spend"), zero).cast(MONEY).alias("total_spend"),
+                 F.coalesce(F.sum("points"), zero).cast(POINTS_TYPE).alias("total_points")))
     fav = favorite_product_one(purchases, menu).select(
         "customer_id", F.col("product_id").alias("favorite_product_id"))
     return (base.join(fav, "customer_id", "left")

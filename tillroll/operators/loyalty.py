@@ -117,6 +117,13 @@ def _daily_units(purchases: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("units")))
 
 
+def _first_of_customer(pick: Callable[..., DataFrame], counts: DataFrame, tasks: int, order) -> DataFrame:
+    """``pick`` (a function of :mod:`.ranking`) for every customer.  Only what
+    is first in its share is dealt out again."""
+    firsts = pick(counts, ["customer_id", "_share"], order).repartition(tasks, "customer_id")
+    return pick(firsts, ["customer_id"], order).drop("_share")
+
+
 def _named(df: DataFrame, menu: DataFrame) -> DataFrame:
     return df.join(menu.select("product_id", "product_name"), "product_id", "inner")
 
@@ -217,12 +224,17 @@ def top_product_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("purchases")))
 
 
+def product_counts(purchases: DataFrame, menu: DataFrame, tasks: int) -> DataFrame:
+    """Priced purchases per (customer, product), dealt out in shares to ``tasks``."""
+    sold = purchases.where(F.col("product_id").isNotNull()).select("customer_id", "product_id")
+    counts = (in_shares(sold, tasks, "product_id").groupBy("customer_id", "_share", "product_id")
+              .agg(F.count(F.lit(1)).alias("purchases")))
+    return _named(counts, menu)
+
+
 def customer_product_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Priced purchases per (customer, product)."""
-    counts = (purchases.where(F.col("product_id").isNotNull())
-              .groupBy("customer_id", "product_id")
-              .agg(F.count(F.lit(1)).alias("purchases")))
-    return counts.join(menu.select("product_id", "product_name"), "product_id", "inner")
+    return product_counts(purchases, menu, tasks_for(purchases)).drop("_share")
 
 
 def favorite_product(purchases: DataFrame, menu: DataFrame) -> DataFrame:
