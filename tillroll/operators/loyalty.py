@@ -239,8 +239,9 @@ def customer_product_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def favorite_product(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every product tied for each customer's highest purchase count."""
-    return (tied_rows(customer_product_counts(purchases, menu), ["customer_id"],
-                      F.col("purchases").desc())
+    tasks = tasks_for(purchases)
+    return (_first_of_customer(tied_rows, product_counts(purchases, menu, tasks), tasks,
+                               F.col("purchases").desc())
             .select("customer_id", "product_id", "product_name", "purchases"))
 
 
