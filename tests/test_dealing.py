@@ -31,6 +31,7 @@ JOBS = {
     "visit_days": lambda p, m, s: loyalty.visit_days(p),
     "customer_scorecard": lambda p, m, s: analytics.customer_scorecard(p, m, s, HOUSE_RULE),
     "favorite_product": lambda p, m, s: loyalty.favorite_product(p, m),
+    "favorite_product_one": lambda p, m, s: loyalty.favorite_product_one(p, m),
 }
 
 

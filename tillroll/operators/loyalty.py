@@ -247,8 +247,9 @@ def favorite_product(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def favorite_product_one(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most bought product, lowest product id on ties."""
-    return (first_ranked(customer_product_counts(purchases, menu), ["customer_id"],
-                         [F.col("purchases").desc(), F.col("product_id").asc()])
+    tasks = tasks_for(purchases)
+    return (_first_of_customer(first_ranked, product_counts(purchases, menu, tasks), tasks,
+                               [F.col("purchases").desc(), F.col("product_id").asc()])
             .select("customer_id", "product_id", "product_name", "purchases"))
 
 
