@@ -55,7 +55,8 @@ def member_purchases(purchases: DataFrame, menu: DataFrame,
     cost together in ``price``.  Purchases are counted before memberships
     are joined, so a heavy buyer is small by then.
     """
-    daily = _daily_units(_on_menu(purchases, menu))
+    tasks = tasks_for(purchases)
+    daily = _daily_units(_on_menu(purchases, menu), tasks).drop("_share").repartition(tasks, "customer_id")
     total = (F.col("price") * F.col("units")).cast("decimal(22,2)")
     return (daily.join(_menu(menu), "product_id", "inner").withColumn("price", total)
             .join(_members(memberships), "customer_id", "inner"))
@@ -112,8 +113,9 @@ def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .join(menu.select("product_id"), "product_id", "left_semi"))
 
 
-def _daily_units(purchases: DataFrame) -> DataFrame:
-    return (purchases.groupBy("customer_id", "order_date", "product_id")
+def _daily_units(purchases: DataFrame, tasks: int) -> DataFrame:
+    return (in_shares(purchases, tasks, "order_date")
+            .groupBy("customer_id", "_share", "order_date", "product_id")
             .agg(F.count(F.lit(1)).alias("units")))
 
 
@@ -144,8 +146,9 @@ def daily_item_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """The earliest dated priced purchase of each customer, lowest product
     id on ties."""
-    first = first_ranked(daily_item_counts(purchases, menu), ["customer_id"],
-                         [F.col("order_date"), F.col("product_id")])
+    tasks = tasks_for(purchases)
+    first = _first_of_customer(first_ranked, _daily_units(_on_menu(purchases, menu), tasks), tasks,
+                               [F.col("order_date"), F.col("product_id")])
     return _named(first, menu).select("customer_id", "order_date", "product_id", "product_name")
 
 
@@ -266,7 +269,8 @@ def _member_daily(purchases: DataFrame, menu: DataFrame, memberships: DataFrame,
                   keep: F.Column) -> DataFrame:
     """Units per (member, join date, day, product id) over members' dated
     priced purchases that satisfy ``keep``; ids only, names come later."""
-    return (_daily_units(_on_menu(purchases, menu))
+    tasks = tasks_for(purchases)
+    return (_daily_units(_on_menu(purchases, menu), tasks).drop("_share").repartition(tasks, "customer_id")
             .join(_members(memberships), "customer_id", "inner")
             .where(keep))
 
