@@ -33,6 +33,7 @@ JOBS = {
     "favorite_product": lambda p, m, s: loyalty.favorite_product(p, m),
     "favorite_product_one": lambda p, m, s: loyalty.favorite_product_one(p, m),
     "first_purchase": lambda p, m, s: loyalty.first_purchase(p, m),
+    "first_purchase_set": lambda p, m, s: loyalty.first_purchase_set(p, m),
 }
 
 

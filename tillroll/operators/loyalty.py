@@ -130,19 +130,6 @@ def _named(df: DataFrame, menu: DataFrame) -> DataFrame:
     return df.join(menu.select("product_id", "product_name"), "product_id", "inner")
 
 
-def daily_item_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Units per (customer, day, product id) over dated priced purchases.
-
-    The shared pre-aggregate behind the "first day" questions: it collapses
-    repeated purchases before any window runs.  Dish names are attached by
-    the callers after the per-customer reduction, so the shuffles carry ids
-    only.
-    """
-    return (_on_menu(purchases, menu)
-            .groupBy("customer_id", "order_date", "product_id")
-            .agg(F.count(F.lit(1)).alias("units")))
-
-
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """The earliest dated priced purchase of each customer, lowest product
     id on ties."""
@@ -153,8 +140,9 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def _first_day(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    firsts = tied_rows(daily_item_counts(purchases, menu), ["customer_id"],
-                       F.col("order_date").asc())
+    tasks = tasks_for(purchases)
+    firsts = _first_of_customer(tied_rows, _daily_units(_on_menu(purchases, menu), tasks), tasks,
+                                F.col("order_date").asc())
     return _named(firsts, menu)
 
 
