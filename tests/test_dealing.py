@@ -32,6 +32,7 @@ JOBS = {
     "customer_scorecard": lambda p, m, s: analytics.customer_scorecard(p, m, s, HOUSE_RULE),
     "favorite_product": lambda p, m, s: loyalty.favorite_product(p, m),
     "favorite_product_one": lambda p, m, s: loyalty.favorite_product_one(p, m),
+    "favorite_product_list": lambda p, m, s: loyalty.favorite_product_list(p, m),
     "first_purchase": lambda p, m, s: loyalty.first_purchase(p, m),
     "first_purchase_set": lambda p, m, s: loyalty.first_purchase_set(p, m),
 }
