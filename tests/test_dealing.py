@@ -36,6 +36,7 @@ JOBS = {
     "first_purchase": lambda p, m, s: loyalty.first_purchase(p, m),
     "first_purchase_set": lambda p, m, s: loyalty.first_purchase_set(p, m),
     "first_member_purchase": loyalty.first_member_purchase,
+    "first_member_purchase_strict": lambda p, m, s: loyalty.first_member_purchase(p, m, s, inclusive=False),
 }
 
 
