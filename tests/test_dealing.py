@@ -37,6 +37,7 @@ JOBS = {
     "first_purchase_set": lambda p, m, s: loyalty.first_purchase_set(p, m),
     "first_member_purchase": loyalty.first_member_purchase,
     "first_member_purchase_strict": lambda p, m, s: loyalty.first_member_purchase(p, m, s, inclusive=False),
+    "loyalty_report_publish": lambda p, m, s: loyalty_answers(p, m, s)["last_premember_purchase"],
 }
 
 
