@@ -44,3 +44,18 @@ def test_refreshed_reports_equal_new_ones(spark, scratch_dir, name):
         old = new
         changed.append(len(found))
     assert changed[0] and changed[2] == 0 or name == "odd"
+
+
+def test_records_delivered_as_they_were_touch_no_items(spark):
+    """Made up for the test: every product and customer is delivered again, customer 2 with a new name."""
+    tables = {"departments": spark.sql("SELECT 1L department_id, 'Toys' department_name"),
+              "categories": spark.sql("SELECT 1L category_id, 1L category_department_id, 'Games' category_name"),
+              "products": spark.sql("SELECT id product_id, 1L product_category_id FROM range(5)"),
+              "customers": spark.sql("SELECT id customer_id, 'Ana' customer_fname, CAST(NULL AS STRING) customer_lname FROM range(5)"),
+              "retail_orders": spark.sql("SELECT id order_id, id % 5 order_customer_id FROM range(20)"),
+              "order_items": spark.sql("SELECT id order_item_id, id % 20 order_item_order_id, id % 5 order_item_product_id FROM range(40)")}
+    delivered = {name: table.where("false") if name in ("retail_orders", "order_items") else table for name, table in tables.items()}
+    delivered["customers"] = tables["customers"].withColumn("customer_fname", F.expr("IF(customer_id = 2, 'Eva', customer_fname)"))
+    delivered["order_items"] = tables["order_items"].where("order_item_id = 3")
+    found = refresh.touched_items(tables, delivered).collect()
+    assert {r.order_item_id for r in found} == {3, *range(2, 40, 5)} and len(found) == 9

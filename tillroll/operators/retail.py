@@ -5,13 +5,13 @@ customer, product, category and department, with bag semantics: an item
 matching k rows of a table appears k times, and items lacking any match
 are dropped.  The reports aggregate it.
 
-Plan: the three product dimensions are fixed-size lists that the planner
-broadcasts by their measured size, so the items are enriched without a
-shuffle; orders and customers grow with the data and are joined first to
+Plan: orders and customers grow with the data and are joined first to
 each other and then to the items, each by whatever strategy the runtime
 sizes call for (the wholesale customer that owns a large share of orders
-is split by adaptive skew-join handling).  Reports select only the
-columns they use, so the scans read nothing else.
+is split by adaptive skew-join handling).  The three product dimensions are
+fixed-size lists.  They are joined last and one by one: the planner knows the
+size of each and broadcasts it, so items are shuffled once, before names widen
+them.  Reports select only the columns they use, so the scans read nothing else.
 """
 
 from __future__ import annotations
@@ -38,15 +38,14 @@ def retail_detail(order_items: DataFrame, retail_orders: DataFrame, customers: D
                   departments: DataFrame) -> DataFrame:
     """One row per order item and matching order, customer, product,
     category and department; the customer's password is left out."""
-    catalog = (products
-               .join(categories, F.col("product_category_id") == F.col("category_id"))
-               .join(departments, F.col("category_department_id") == F.col("department_id")))
     buyers = (retail_orders
               .join(customers.drop("customer_password"),
                     F.col("order_customer_id") == F.col("customer_id")))
     joined = (order_items
-              .join(catalog, F.col("order_item_product_id") == F.col("product_id"))
-              .join(buyers, F.col("order_item_order_id") == F.col("order_id")))
+              .join(buyers, F.col("order_item_order_id") == F.col("order_id"))
+              .join(products, F.col("order_item_product_id") == F.col("product_id"))
+              .join(categories, F.col("product_category_id") == F.col("category_id"))
+              .join(departments, F.col("category_department_id") == F.col("department_id")))
     return joined.select(*DETAIL_COLUMNS)
 
 
