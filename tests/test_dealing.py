@@ -46,3 +46,8 @@ def test_tasks_follow_the_number_of_purchases(tables, job):
     plan = _plan(JOBS[job](*tables)).split("== Physical Plan ==")[-1]
     assert re.search(r"hashpartitioning\(customer_id#\d+, _share#\d+, 6\)", plan)
     assert re.search(rf"hashpartitioning\(customer_id#\d+, {24 if job == 'dish_recommendations' else 6}\)", plan)
+
+
+def test_spend_lift_deals_purchases_out_once(tables):
+    plan = _plan(habits.membership_spend_lift(*tables)).split("== Physical Plan ==")[-1]
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, _share#\d+, 6\)", plan)) == 1

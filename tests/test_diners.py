@@ -61,6 +61,20 @@ def test_mistyped_codes_by_hand(spark):
     assert got == {("cu-1 ", "CU-1", 3, 40), ("cu-1 ", "cu-1", 3, 40), ("Cu-2", "cU-2 ", 1, 20)}
 
 
+def test_spend_lift_by_hand(spark):
+    # Made-up diners: d's membership is listed twice, f's has no day, and one purchase names no one.
+    jan, feb, mar = (dt.date(2021, m, 9) for m in (1, 2, 3))
+    bought = [("a", jan, 1), ("a", mar, 7), ("b", jan, 1), ("b", mar, 1), ("c", jan, 7), ("d", feb, 1), ("e", feb, 1), ("f", feb, 1),
+              ("g", mar, 5), ("g", mar, 9), (None, jan, 7), ("h", None, 1), ("h", jan, 8)]
+    purchases = spark.createDataFrame(bought, PURCHASES)
+    menu = spark.sql("SELECT id AS product_id, 'dish' AS product_name, CAST(nullif(id, 9) AS DECIMAL(12,2)) AS price FROM VALUES 1L, 5L, 7L, 9L AS t(id)")
+    members = spark.createDataFrame([("a", feb), ("d", feb), ("d", feb), ("f", None), ("f", None), ("z", feb)], "customer_id string, join_date date")
+    got = habits.membership_spend_lift(purchases, menu, members, months=1).collect()
+    # Bought once before: b changed by 0 and c by -7. Never: g by 5; e, the nameless one and f, listed twice, by 0.
+    assert [tuple(r) for r in got] == [(dt.date(2021, 2, 1), 3, 2.0, -0.5, 2.5)]
+    assert habits.membership_spend_lift(purchases.limit(0), menu, members).count() == 0
+
+
 @pytest.mark.parametrize("share", [0.2, 0.35])
 def test_patterns_equal_brute_force(spark, share):
     rng = random.Random(4)

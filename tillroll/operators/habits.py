@@ -76,37 +76,47 @@ def membership_spend_lift(purchases: DataFrame, menu: DataFrame, memberships: Da
     those before it.  Join months whose surroundings the purchases don't cover
     are left out, and so are members no one is comparable to.
 
-    Purchases are summed per diner and month first; other diners only enter as
-    averages per join month and number of earlier purchases.
+    Purchases are summed per diner and month and dealt out by diner once; all that
+    follows works on those rows, and leaves them as sums per join month and
+    number of earlier purchases.
     """
     month = F.trunc("order_date", "month")
     tasks = tasks_for(purchases)
     priced = priced_purchases(purchases, menu).where(F.col("order_date").isNotNull()).select("customer_id", month.alias("month"), "price")
     monthly = (in_shares(priced, tasks, "month").groupBy("customer_id", "_share", "month")
                .agg(F.sum("price").alias("spend"), F.count(F.lit(1)).alias("units")).drop("_share").repartition(tasks, "customer_id"))
-    bounds = monthly.agg(F.add_months(F.min("month"), months).alias("first"), F.add_months(F.max("month"), -months).alias("last"))
-    judged = bounds.where("first <= last").select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("join_month"))
-    diners = monthly.select("customer_id").distinct().join(
-        memberships.select("customer_id", F.trunc("join_date", "month").alias("joined")), "customer_id", "left")
-
-    sides = F.explode(F.array(*(F.lit(k) for k in range(-months, months + 1) if k)))
-    around = monthly.select("*", sides.alias("_k")).select(
-        "customer_id", F.expr("add_months(month, -_k)").alias("join_month"),
-        F.when(F.col("_k") > 0, F.col("spend")).otherwise(-F.col("spend")).alias("change"),
-        F.when(F.col("_k") < 0, F.col("units")).otherwise(0).alias("before"))
-    active = (around.join(judged, "join_month").groupBy("customer_id", "join_month")
-              .agg(F.sum("change").cast("double").alias("change"), F.sum("before").alias("before")))
-    others = active.join(diners.where("joined is null").select("customer_id"), "customer_id", "left_semi")
-    counted = others.groupBy("join_month", "before").agg(F.sum("change").alias("change"), F.count(F.lit(1)).alias("n"))
-    # Those who bought nothing in any of the months changed by nothing.
-    everyone = diners.where("joined is null").agg(F.count(F.lit(1)).alias("everyone"))  # one row
-    idle = (judged.join(counted.groupBy("join_month").agg(F.sum("n").alias("n")), "join_month", "left").crossJoin(everyone)
-            .select("join_month", F.lit(0).cast("long"), F.lit(0.0), F.col("everyone") - F.coalesce("n", F.lit(0))))
-    counterparts = (counted.union(idle).groupBy("join_month", "before")
-                    .agg((F.sum("change") / F.nullif(F.sum("n"), F.lit(0))).alias("other")).where("other is not null"))
-    members = (diners.where("joined is not null").withColumnRenamed("joined", "join_month").join(judged, "join_month")
-               .join(active, ["customer_id", "join_month"], "left")
-               .select("join_month", F.coalesce("change", F.lit(0.0)).alias("change"), F.coalesce("before", F.lit(0)).alias("before")))
-    return (members.join(counterparts, ["join_month", "before"]).groupBy("join_month")
-            .agg(F.count(F.lit(1)).alias("members"), F.avg("change").alias("member_change"), F.avg("other").alias("other_change"))
+    bounds = F.broadcast(priced.agg(F.add_months(F.min("month"), months).alias("first"), F.add_months(F.max("month"), -months).alias("last"))
+                         .where("first <= last"))  # one row
+    joined = (memberships.select("customer_id", F.trunc("join_date", "month").alias("joined")).repartition(tasks, "customer_id")
+              .groupBy("customer_id", "joined").agg(F.count(F.lit(1)).alias("times")))
+
+    # Side 0 makes a row for every diner, active or not: members have it in their join month, others without a month.
+    side, member = F.col("_k"), F.col("joined").isNotNull()
+    sides = F.explode(F.array(*(F.lit(k) for k in range(-months, months + 1))))
+    around = monthly.join(joined, "customer_id", "left").select("*", sides.alias("_k")).select(
+        "customer_id", "joined", F.when(~member & (side != 0), 1).otherwise(F.coalesce("times", F.lit(1))).alias("n"),
+        F.when(side == 0, F.col("joined")).otherwise(F.expr("add_months(month, -_k)")).alias("join_month"),
+        F.when(side > 0, F.col("spend")).when(side < 0, -F.col("spend")).otherwise(0).alias("change"),
+        F.when(side < 0, F.col("units")).otherwise(0).alias("before"))
+    judged = "customer_id is not null and join_month between first and last and join_month = coalesce(joined, join_month)"
+    changes = (around.crossJoin(bounds).where(f"join_month is null or {judged}").groupBy("customer_id", "joined", "n", "join_month")
+               .agg(F.sum("change").cast("double").alias("change"), F.sum("before").alias("before")))
+    sums = changes.groupBy("join_month", "before").agg(
+        F.sum(F.when(member, F.col("n"))).alias("members"), F.sum(F.when(member, F.col("change") * F.col("n"))).alias("member_change"),
+        F.sum(F.when(~member, F.col("n"))).alias("others"), F.sum(F.when(~member, F.col("change"))).alias("other_change"))
+
+    # Others who bought nothing in any of the months changed by nothing: in each month, everyone but the active ones.
+    everyone = F.col("join_month").isNull()
+    in_months = F.when(everyone, F.expr("sequence(first, last, interval 1 month)")).otherwise(F.array("join_month"))
+    active = F.sum(F.when(~F.col("everyone"), F.col("others"))).over(Window.partitionBy("join_month"))
+    idle = F.col("others") - F.coalesce(active, F.lit(0))
+    compared = (sums.crossJoin(bounds).select("*", everyone.alias("everyone")).withColumn("join_month", F.explode(in_months))
+                .withColumn("others", F.when(F.col("everyone"), idle).otherwise(F.col("others")))
+                .groupBy("join_month", "before")
+                .agg(F.sum("members").alias("members"), F.sum("member_change").alias("member_change"),
+                     (F.sum("other_change") / F.nullif(F.sum("others"), F.lit(0))).alias("other"))
+                .where("members > 0 and other is not null"))
+    return (compared.groupBy("join_month")
+            .agg(F.sum("members").alias("members"), (F.sum("member_change") / F.sum("members")).alias("member_change"),
+                 (F.sum(F.col("other") * F.col("members")) / F.sum("members")).alias("other_change"))
             .withColumn("lift", F.col("member_change") - F.col("other_change")))
