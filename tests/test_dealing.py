@@ -51,3 +51,8 @@ def test_tasks_follow_the_number_of_purchases(tables, job):
 def test_spend_lift_deals_purchases_out_once(tables):
     plan = _plan(habits.membership_spend_lift(*tables)).split("== Physical Plan ==")[-1]
     assert len(re.findall(r"hashpartitioning\(customer_id#\d+, _share#\d+, 6\)", plan)) == 1
+
+
+def test_scorecard_deals_days_and_dishes_out_once_each(tables):
+    plan = _plan(JOBS["customer_scorecard"](*tables)).split("== Physical Plan ==")[-1]
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, _share#\d+, 6\)", plan)) == 2

customer_scorecard: take spend and points from the counts of the favourites

Symptom: With 9 million purchases (0.05 GB) it wrote and read 452 MB of shuffle data.
Evidence: Purchases were dealt out twice for the counts per dish, once for spend and points and once for favourites. Days went on to the next shuffle as one row per customer and day (8.4 million rows, 117 MB).
Fix: Favourites can return sums over all dishes of a customer, so one count per dish serves all three. Days are reduced to a row per customer and share before the next shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 904 -> 641 s, shuffle 4.50 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.48 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 339 -> 269 MB; at 6 GB of input CPU 4262 -> 3529 s, shuffle 27.85 -> 12.54 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 8.91 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 769 -> 668 s, shuffle 3.93 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 339 -> 269 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.points import POINTS_TYPE, PointsRule, points
 from .dealing import in_shares, tasks_for
-from .loyalty import customer_spend, favorite_product_one, priced_purchases, product_counts
+from .loyalty import customer_spend, favorite_product_one, priced_purchases
 
 MONEY = "decimal(22,2)"
 
@@ -163,28 +163,28 @@ def customer_scorecard(purchases: DataFrame, menu: DataFrame, memberships: DataF
     """One profile row per customer: purchases, visit days, first date,
     spend, points, favourite product and membership.
 
-    Days are counted apart from dishes, whose prices and points are looked up
-    once per customer and dish; both meet in one row per customer.
+    Days are counted apart from dishes.  Spend and points come with the
+    favourites, from the same counts per customer and dish.
     """
     tasks = tasks_for(purchases)
     days = (in_shares(purchases.select("customer_id", "order_date"), tasks, "order_date")
-            .groupBy("customer_id", "_share", "order_date").agg(F.count(F.lit(1)).alias("units")))
-    paid = (product_counts(purchases, menu, tasks).join(menu.select("product_id", "price"), "product_id")
+            .groupBy("customer_id", "_share", "order_date").agg(F.count(F.lit(1)).alias("units"))
             .groupBy("customer_id", "_share")
-            .agg(F.sum(F.col("price") * F.col("purchases")).alias("spend"),
-                 F.sum(points(rule) * F.col("purchases")).alias("points")))
-    zero = F.lit(0)
-    base = (days.unionByName(paid, allowMissingColumns=True).repartition(tasks, "customer_id")
+            .agg(F.sum("units").alias("purchases"), F.count("order_date").alias("visit_days"), F.min("order_date").alias("first_date"))
+            .drop("_share"))
+    dishes = favorite_product_one(purchases, menu, {"spend": F.col("price") * F.col("purchases"),
+                                                    "points": points(rule) * F.col("purchases")})
+    zero, named = F.lit(0), F.col("customer_id").isNotNull()  # purchases without a customer have no favourite
+    base = (days.unionByName(dishes.select("customer_id", "product_id", "spend", "points"), allowMissingColumns=True)
+            .repartition(tasks, "customer_id")
             .groupBy("customer_id")
-            .agg(F.sum("units").alias("purchases"),
-                 F.count("order_date").alias("visit_days"),
-                 F.min("order_date").alias("first_date"),
+            .agg(F.sum("purchases").alias("purchases"),
+                 F.sum("visit_days").alias("visit_days"),
+                 F.min("first_date").alias("first_date"),
                  F.coalesce(F.sum("spend"), zero).cast(MONEY).alias("total_spend"),
-                 F.coalesce(F.sum("points"), zero).cast(POINTS_TYPE).alias("total_points")))
-    fav = favorite_product_one(purchases, menu).select(
-        "customer_id", F.col("product_id").alias("favorite_product_id"))
-    return (base.join(fav, "customer_id", "left")
-            .join(memberships.select("customer_id", "join_date"), "customer_id", "left")
+                 F.coalesce(F.sum("points"), zero).cast(POINTS_TYPE).alias("total_points"),
+                 F.max(F.when(named, F.col("product_id"))).alias("favorite_product_id")))
+    return (base.join(memberships.select("customer_id", "join_date"), "customer_id", "left")
             .select("customer_id", "purchases", "visit_days", "first_date", "total_spend",
                     "total_points", "favorite_product_id", "join_date",
                     F.col("join_date").isNotNull().alias("is_member")))

@@ -23,8 +23,9 @@ is dealt out in several shares (:mod:`.dealing`).  Windows only ever run over ro
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .dealing import in_shares, tasks_for
@@ -236,12 +237,19 @@ def favorite_product(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .select("customer_id", "product_id", "product_name", "purchases"))
 
 
-def favorite_product_one(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's most bought product, lowest product id on ties."""
-    tasks = tasks_for(purchases)
-    return (_first_of_customer(first_ranked, product_counts(purchases, menu, tasks), tasks,
+def favorite_product_one(purchases: DataFrame, menu: DataFrame, totals: dict[str, Column] | None = None) -> DataFrame:
+    """Each customer's most bought product, lowest product id on ties.
+
+    ``totals`` adds columns, each the sum of an expression of ``price``,
+    ``product_name`` and ``purchases`` over all products of the customer.
+    """
+    tasks, totals = tasks_for(purchases), totals or {}
+    counts = product_counts(purchases, menu, tasks)
+    if totals:
+        counts = counts.join(menu.select("product_id", "price"), "product_id").withColumns(totals)
+    return (_first_of_customer(partial(first_ranked, totals=totals), counts, tasks,
                                [F.col("purchases").desc(), F.col("product_id").asc()])
-            .select("customer_id", "product_id", "product_name", "purchases"))
+            .select("customer_id", "product_id", "product_name", "purchases", *totals))
 
 
 def favorite_product_list(purchases: DataFrame, menu: DataFrame) -> DataFrame:

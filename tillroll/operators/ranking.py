@@ -14,7 +14,7 @@ Two shapes cover every "first", "last" and "favourite" question:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,12 +34,16 @@ def tied_rows(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     return df.withColumn("_rank", F.rank().over(w)).where("_rank = 1").drop("_rank")
 
 
-def first_ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: Iterable[str] = ()) -> DataFrame:
     """One row per ``keys`` group: the first by ``order`` (a total order).
 
     A ``row_number() = 1`` filter, planned with a window group limit that
     keeps one row per group before the shuffle.  Aggregate
-    raw rows per (group, item) first.
+    raw rows per (group, item) first.  The columns ``totals`` become their
+    sums over the group, at the price of that limit.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for c in totals:
+        df = df.withColumn(c, F.sum(c).over(whole))
     return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
