@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import analytics, dealing, habits, loyalty, models
 from tillroll.plans.etl import loyalty_answers
@@ -56,3 +57,20 @@ def test_spend_lift_deals_purchases_out_once(tables):
 def test_scorecard_deals_days_and_dishes_out_once_each(tables):
     plan = _plan(JOBS["customer_scorecard"](*tables)).split("== Physical Plan ==")[-1]
     assert len(re.findall(r"hashpartitioning\(customer_id#\d+, _share#\d+, 6\)", plan)) == 2
+
+
+def test_only_heavy_buyers_are_several_shares(spark, monkeypatch):
+    # Made up for the test: H buys 900 times, 100 others 20 times each, and 10 purchases name no one.
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 500)
+    purchases = spark.range(2910).selectExpr("CASE WHEN id < 900 THEN 'H' WHEN id < 2900 THEN concat('D', id % 100) END AS customer_id",
+                                             "date_add(DATE'2022-01-01', CAST(id % 347 AS INT)) AS order_date")
+    dealt = dealing.in_shares(purchases, 6, "order_date", heavy_only=True)
+    assert dealt.columns == ["customer_id", "order_date", "_share"] and dealt.count() == 2910
+    shares = {r.customer_id: r.n for r in dealt.distinct().groupBy("customer_id").agg(F.countDistinct("_share").alias("n")).collect()}
+    assert shares.pop("H") == dealing.SHARES and len(shares) == 101
+    assert sum(n == 1 for n in shares.values()) > 90  # a few may share H's bucket
+
+
+def test_first_days_are_found_in_one_share_of_most_customers(tables):
+    plan = _plan(loyalty.first_purchase_set(*tables[:2])).split("== Physical Plan ==")[-1]
+    assert re.search(r"BroadcastHashJoin \[.*hash\(customer_id#\d+.*\], \[.*_heavy#\d+.*\], LeftOuter", plan)

@@ -114,8 +114,8 @@ def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .join(menu.select("product_id"), "product_id", "left_semi"))
 
 
-def _daily_units(purchases: DataFrame, tasks: int) -> DataFrame:
-    return (in_shares(purchases, tasks, "order_date")
+def _daily_units(purchases: DataFrame, tasks: int, heavy_only: bool = False) -> DataFrame:
+    return (in_shares(purchases, tasks, "order_date", heavy_only)
             .groupBy("customer_id", "_share", "order_date", "product_id")
             .agg(F.count(F.lit(1)).alias("units")))
 
@@ -142,7 +142,7 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def _first_day(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     tasks = tasks_for(purchases)
-    firsts = _first_of_customer(tied_rows, _daily_units(_on_menu(purchases, menu), tasks), tasks,
+    firsts = _first_of_customer(tied_rows, _daily_units(_on_menu(purchases, menu), tasks, heavy_only=True), tasks,
                                 F.col("order_date").asc())
     return _named(firsts, menu)
 
