@@ -71,6 +71,7 @@ def test_only_heavy_buyers_are_several_shares(spark, monkeypatch):
     assert sum(n == 1 for n in shares.values()) > 90  # a few may share H's bucket
 
 
-def test_first_days_are_found_in_one_share_of_most_customers(tables):
-    plan = _plan(loyalty.first_purchase_set(*tables[:2])).split("== Physical Plan ==")[-1]
-    assert re.search(r"BroadcastHashJoin \[.*hash\(customer_id#\d+.*\], \[.*_heavy#\d+.*\], LeftOuter", plan)
+@pytest.mark.parametrize("job, times", [("first_purchase_set", 1), ("favorite_product_one", 1), ("customer_scorecard", 2)])
+def test_most_customers_are_one_share_where_a_share_is_picked_from(tables, job, times):
+    plan = _plan(JOBS[job](*tables)).split("== Physical Plan ==")[-1]
+    assert len(re.findall(r"BroadcastHashJoin \[.*hash\(customer_id#\d+.*\], \[.*_heavy#\d+.*\], LeftOuter", plan)) == times

customer_scorecard: spread only heavy buyers over several shares

Symptom: With 9 million purchases (0.05 GB) it still wrote and read 282 MB of shuffle data.
Evidence: Days and favourites went to the next shuffles as up to eight rows per customer, 3.2 million in all for 225,000 customers.
Fix: As for first purchases, only customers in heavy buckets are several shares. What is broadcast is the list of those buckets, fewer than 2,048 numbers at any size. favorite_product_one counts dishes the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 904 -> 641 s, shuffle 4.50 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.48 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 339 -> 269 MB; at 6 GB of input CPU 4262 -> 3529 s, shuffle 27.85 -> 12.54 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 8.91 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 769 -> 668 s, shuffle 3.93 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 339 -> 269 MB.

@@ -167,7 +167,7 @@ def customer_scorecard(purchases: DataFrame, menu: DataFrame, memberships: DataF
     favourites, from the same counts per customer and dish.
     """
     tasks = tasks_for(purchases)
-    days = (in_shares(purchases.select("customer_id", "order_date"), tasks, "order_date")
+    days = (in_shares(purchases.select("customer_id", "order_date"), tasks, "order_date", heavy_only=True)
             .groupBy("customer_id", "_share", "order_date").agg(F.count(F.lit(1)).alias("units"))
             .groupBy("customer_id", "_share")
             .agg(F.sum("units").alias("purchases"), F.count("order_date").alias("visit_days"), F.min("order_date").alias("first_date"))

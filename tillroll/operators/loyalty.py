@@ -216,10 +216,10 @@ def top_product_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("purchases")))
 
 
-def product_counts(purchases: DataFrame, menu: DataFrame, tasks: int) -> DataFrame:
+def product_counts(purchases: DataFrame, menu: DataFrame, tasks: int, heavy_only: bool = False) -> DataFrame:
     """Priced purchases per (customer, product), dealt out in shares to ``tasks``."""
     sold = purchases.where(F.col("product_id").isNotNull()).select("customer_id", "product_id")
-    counts = (in_shares(sold, tasks, "product_id").groupBy("customer_id", "_share", "product_id")
+    counts = (in_shares(sold, tasks, "product_id", heavy_only).groupBy("customer_id", "_share", "product_id")
               .agg(F.count(F.lit(1)).alias("purchases")))
     return _named(counts, menu)
 
@@ -244,7 +244,7 @@ def favorite_product_one(purchases: DataFrame, menu: DataFrame, totals: dict[str
     ``product_name`` and ``purchases`` over all products of the customer.
     """
     tasks, totals = tasks_for(purchases), totals or {}
-    counts = product_counts(purchases, menu, tasks)
+    counts = product_counts(purchases, menu, tasks, heavy_only=True)
     if totals:
         counts = counts.join(menu.select("product_id", "price"), "product_id").withColumns(totals)
     return (_first_of_customer(partial(first_ranked, totals=totals), counts, tasks,
